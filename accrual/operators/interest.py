@@ -114,7 +114,7 @@ def history_days(history: DataFrame, events: DataFrame, policy: InterestPolicy =
         .where(F.col("_rows") > 0)
     )
     conflict = ((F.col("_filled") > 0) & (F.col("_filled") < F.col("_rows"))) | (F.col("_low") != F.col("_high"))
-    message = F.format_string("history has different balances for user %s on %s", F.col("user_id"), F.col("date"))
+    message = F.format_string("history has different balances for user %s on %s", F.col("user_id"), F.col("date").cast("string"))
     checked = grouped.select(
         "user_id",
         "date",

@@ -10,6 +10,7 @@ accrual.config.shared_folder) and return what they read back.
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,10 @@ from accrual.plans.rates import load_daily_rates, rate_args
 from accrual.sources.cdc import read_cdc
 from accrual.sources.jdbc import Database
 from accrual.sources.tables import replace_table
+from accrual.streaming import aggregates as stream_aggs
+from accrual.streaming.changes import delivered, start_change_delivery
+from accrual.streaming.ingest import BATCH_COLUMN, start_clean_ingest, start_quarantine
+from accrual.streaming.sources import change_record_stream
 
 CDC_TABLE = "wallet_cdc"
 SNAPSHOT_TABLE = "balance_snapshots"
@@ -400,3 +405,69 @@ def history_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))
     return history_changes(old, wallet_history(_events(spark, data_dir)))
 
+
+
+# Streaming -----------------------------------------------------------------------
+
+
+def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change-record table read as a stream of files.
+
+    A table stored as a folder is streamed as it is; a single-file table is
+    streamed from its folder with a file-name filter.
+    """
+    path = table_path(data_dir, CDC_TABLE)
+    schema = spark.read.parquet(path).schema
+    if "://" not in path and os.path.isfile(path):
+        return change_record_stream(spark, os.path.dirname(path), schema, file_pattern=os.path.basename(path))
+    return change_record_stream(spark, path, schema)
+
+
+def cdc_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-clean the change records into a table; returns the table once all input is in."""
+    root = run_folder(spark, "cdc-stream-ingest")
+    start_clean_ingest(_record_stream(spark, data_dir), f"{root}/clean_events", f"{root}/_checkpoint").awaitTermination()
+    return _out(spark.read.parquet(f"{root}/clean_events").select(*CLEAN_COLUMNS))
+
+
+def cdc_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-validate the change records; returns the quarantine table once all input is in."""
+    root = run_folder(spark, "cdc-stream-quarantine")
+    start_quarantine(
+        _record_stream(spark, data_dir), f"{root}/clean_events", f"{root}/quarantine", f"{root}/_checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/quarantine").drop(BATCH_COLUMN)
+
+
+def streaming_wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-user balance kept by a streaming aggregation; current rows once all input is in."""
+    root = run_folder(spark, "streaming-wallet-balances")
+    updates = stream_aggs.wallet_balances(_record_stream(spark, data_dir))
+    stream_aggs.start_changelog(updates, f"{root}/changelog", f"{root}/_checkpoint").awaitTermination()
+    return _out(stream_aggs.current_rows(spark, f"{root}/changelog", "user_id"))
+
+
+def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and sum per event day; current rows once all input is in."""
+    root = run_folder(spark, "streaming-daily-volume")
+    updates = stream_aggs.daily_volume(_record_stream(spark, data_dir))
+    stream_aggs.start_changelog(updates, f"{root}/changelog", f"{root}/_checkpoint").awaitTermination()
+    return _out(stream_aggs.current_rows(spark, f"{root}/changelog", "event_date"))
+
+
+def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History changes since the snapshot export, streamed into a database change table.
+
+    The export writes its change rows as files; a stream picks them up and
+    appends them to the database. Returns the rows the database holds.
+    """
+    root = run_folder(spark, "change-stream")
+    old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))
+    new = wallet_history(_events(spark, data_dir))
+    replace_table(history_changes(old, new), f"{root}/landing/export-0", None)
+    schema = spark.read.parquet(f"{root}/landing/export-0").schema
+    changes = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
+    db = Database.from_env()
+    table = "history_changes_" + os.path.basename(root).replace("-", "_")
+    start_change_delivery(changes, db, table, f"{root}/_checkpoint").awaitTermination()
+    return delivered(db.read(spark, table))
