@@ -17,7 +17,6 @@ from accrual.functions.money import AMOUNT_TYPE
 # Event times: yyyy-MM-dd HH:mm:ss, T allowed for the space, up to six fraction
 # digits, and an optional zone (Z, +HH:MM or -HH:MM). No zone means UTC.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_GROUP = 2
 
 # Decimal text after trimming: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. NaN, thousands separators and
@@ -41,8 +40,12 @@ def parse_event_time(col: Column | str) -> Column:
     cast rejects them.
     """
     s = _text(col)
-    zone = F.regexp_extract(s, EVENT_TIME_PATTERN, _ZONE_GROUP)
-    zoned = F.when(zone == "", F.concat(s, F.lit("Z"))).otherwise(s)
+    # Once the pattern matched, a zone is present exactly when the text ends
+    # in Z or its sixth-last character is the sign of a +HH:MM offset (without
+    # a zone that position holds a digit or a colon). Plain string tests keep
+    # this to a single regular expression per row.
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(EVENT_TIME_PATTERN), zoned.try_cast(TimestampType()))
 
 

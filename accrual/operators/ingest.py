@@ -32,20 +32,49 @@ def clean_events(raw: DataFrame, money_type=AMOUNT_TYPE, extra_columns: tuple[st
     unless named in ``extra_columns`` (appended after the contract columns).
     """
     require_columns(raw, CDC_COLUMNS + tuple(extra_columns), "change events")
-    typed = raw.select(
-        parse_event_time("event_time").alias("event_time"),
+    parsed = raw.where(F.col("user_id").isNotNull()).select(
+        "*",
+        parse_event_time("event_time").alias("_event_time"),
+        parse_amount("amount", money_type).alias("_amount"),
+    )
+    passthrough = ["user_id", "account_id", "transaction_type", "cdc_operation", "cdc_sequence_num", "source_system"]
+    kept = _rows_where_parsed(
+        parsed,
+        passthrough + list(extra_columns),
+        {"event_time": F.col("_event_time"), "amount": F.col("_amount")},
+    )
+    return kept.select(
+        "event_time",
         "user_id",
         "account_id",
-        parse_amount("amount", money_type).alias("amount"),
+        "amount",
         "transaction_type",
         "cdc_operation",
         "cdc_sequence_num",
         "source_system",
         *extra_columns,
+        utc_date("event_time").alias("event_date"),
     )
-    return typed.where(
-        F.col("event_time").isNotNull() & F.col("user_id").isNotNull() & F.col("amount").isNotNull()
-    ).withColumn("event_date", utc_date("event_time"))
+
+
+def _rows_where_parsed(df: DataFrame, passthrough: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """Rows whose ``parsed`` values are all non-NULL, with those values and ``passthrough``.
+
+    A plain filter on the parsed columns would be pushed below the projection
+    that computes them, and Spark would then evaluate every regular expression
+    and cast twice per row (once to filter, once to project). Expanding a
+    zero-or-one element array instead keeps the parsing in one place; the
+    pass-through columns stay outside the array, so columns a caller does not
+    use are still pruned from the scan.
+    """
+    names = list(parsed)
+    usable = F.lit(True)
+    for c in parsed.values():
+        usable = usable & c.isNotNull()
+    fields = F.struct(*[c.alias(n) for n, c in parsed.items()])
+    element_type = df.select(fields.alias("_s")).schema["_s"].dataType.simpleString()
+    rows = F.when(usable, F.array(fields)).otherwise(F.array().cast(f"array<{element_type}>"))
+    return df.select(*passthrough, F.inline(rows)).select(*passthrough, *names)
 
 
 def rejection_reasons() -> Column:
