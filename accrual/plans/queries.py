@@ -205,8 +205,8 @@ def interest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     checked_path = f"{store.root}/checked_history"
     replace_table(history_days(snapshots, events, DEFAULT_POLICY), checked_path, None)
     days = spark.read.parquet(checked_path)
-    jobs.write_ledger(ledger(events, payouts(days, table, DEFAULT_POLICY, rows)), store)
-    return store.read_ledger(spark)
+    jobs.write_ledger(ledger(events, payouts(days, table, DEFAULT_POLICY, rows), typed=True), store)
+    return store.read_ledger(spark).select(*LEDGER_COLUMNS)
 
 
 def daily_interest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,7 +379,7 @@ def daily_payout(spark: SparkSession, data_dir: str, day: str = "2025-05-15") ->
     cdc = table_path(data_dir, CDC_TABLE)
     rates = load_daily_rates(spark, table_path(data_dir, RATES_TABLE))
     jobs.stage_clean_events(spark, cdc, store)
-    events = spark.read.parquet(store.clean_events).where(F.col("event_date") < F.lit(day).cast("date"))
+    events = store.read_clean_events(spark).where(F.col("event_date") < F.lit(day).cast("date"))
     jobs.write_history(spark, balance_days(events), store)
     d = date.fromisoformat(day)
     jobs.run_day(spark, d, store, rates)
