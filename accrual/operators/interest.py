@@ -54,6 +54,22 @@ def payouts(
     )
 
 
+def with_interest(
+    days: DataFrame,
+    rates: DataFrame | None,
+    policy: InterestPolicy = DEFAULT_POLICY,
+    rate_rows: int | None = None,
+) -> DataFrame:
+    """Balance days with ``interest``: the day's payout, 0 when it does not pay.
+
+    The payout is a column of the same rows rather than a join back to them,
+    so the frame keeps the per-user partitioning of the balance window.
+    """
+    rated = attach_rates(flag_eligibility(days, policy), rates, policy.default_rate, rate_rows)
+    paid = money_product(F.col("balance"), F.col("rate"))
+    return rated.withColumn("interest", F.when(F.col("eligible"), paid).otherwise(F.lit(0).cast(AMOUNT_TYPE)))
+
+
 def event_entries(events: DataFrame) -> DataFrame:
     """Clean events in ledger shape: event_date as date, amount as interest_amount."""
     return events.select(
@@ -135,6 +151,7 @@ __all__ = [
     "PAYOUT_COLUMNS",
     "flag_eligibility",
     "payouts",
+    "with_interest",
     "event_entries",
     "ledger",
     "history_days",

@@ -93,21 +93,12 @@ def eligibility_report(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _with_interest(days: DataFrame, paid: DataFrame) -> DataFrame:
-    """Balance days with that day's payout (0 when none).
+def wallet_daily_statement(rated_days: DataFrame) -> DataFrame:
+    """Per user and active day: opening, net, closing balance, events, outflow flag, interest.
 
-    Both sides are keyed by (user_id, date) and the payouts are a subset of the
-    days, so this is a left join that Spark plans as a sort-merge join.
+    ``rated_days`` is accrual.operators.interest.with_interest over balance days.
     """
-    pay = paid.select("user_id", "date", F.col("interest_amount").alias("_paid"))
-    return days.join(pay, ["user_id", "date"], "left").withColumn(
-        "interest", F.coalesce(F.col("_paid"), _zero())
-    )
-
-
-def wallet_daily_statement(days: DataFrame, paid: DataFrame) -> DataFrame:
-    """Per user and active day: opening, net, closing balance, events, outflow flag, interest."""
-    return _with_interest(days, paid).select(
+    return rated_days.select(
         "user_id",
         "date",
         "opening_balance",
@@ -119,20 +110,20 @@ def wallet_daily_statement(days: DataFrame, paid: DataFrame) -> DataFrame:
     )
 
 
-def wallet_activity_summary(days: DataFrame, paid: DataFrame) -> DataFrame:
-    """Per user: active span, counts, final balance and interest earned."""
-    return (
-        _with_interest(days, paid)
-        .groupBy("user_id")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("active_days"),
-            F.sum("events").alias("events"),
-            F.sum("outflow_events").alias("outflow_events"),
-            F.sum("net_change").alias("final_balance"),
-            F.sum("interest").alias("interest_total"),
-        )
+def wallet_activity_summary(rated_days: DataFrame) -> DataFrame:
+    """Per user: active span, counts, final balance and interest earned.
+
+    The balance days are already partitioned by user, so this aggregation
+    needs no further shuffle.
+    """
+    return rated_days.groupBy("user_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("active_days"),
+        F.sum("events").alias("events"),
+        F.sum("outflow_events").alias("outflow_events"),
+        F.sum("net_change").alias("final_balance"),
+        F.sum("interest").alias("interest_total"),
     )
 
 

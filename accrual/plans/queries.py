@@ -30,7 +30,15 @@ from accrual.operators.ingest import (
     signed_amounts,
     without_replays,
 )
-from accrual.operators.interest import LEDGER_COLUMNS, PAYOUT_COLUMNS, flag_eligibility, history_days, ledger, payouts
+from accrual.operators.interest import (
+    LEDGER_COLUMNS,
+    PAYOUT_COLUMNS,
+    flag_eligibility,
+    history_days,
+    ledger,
+    payouts,
+    with_interest,
+)
 from accrual.operators.rates import rate_calendar, rate_problems
 from accrual.plans import jobs
 from accrual.plans.rates import load_daily_rates, rate_args
@@ -255,16 +263,17 @@ def top_interest_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(reports.top_interest_earners(_payouts(spark, data_dir)))
 
 
-def wallet_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = _days(spark, data_dir)
+def _rated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     table, rows = _rates(spark, data_dir)
-    return _out(reports.wallet_daily_statement(days, payouts(days, table, DEFAULT_POLICY, rows)))
+    return with_interest(_days(spark, data_dir), table, DEFAULT_POLICY, rows)
+
+
+def wallet_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _out(reports.wallet_daily_statement(_rated_days(spark, data_dir)))
 
 
 def wallet_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = _days(spark, data_dir)
-    table, rows = _rates(spark, data_dir)
-    return _out(reports.wallet_activity_summary(days, payouts(days, table, DEFAULT_POLICY, rows)))
+    return _out(reports.wallet_activity_summary(_rated_days(spark, data_dir)))
 
 
 def busiest_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
