@@ -20,7 +20,7 @@ from accrual.config import DEFAULT_POLICY, run_folder
 from accrual.functions.money import doubles_for_output
 from accrual.operators import approx, calendar, profiling, quality, reports
 from accrual.operators.balances import HISTORY_COLUMNS, balance_days, negative_balances, stable_balances, wallet_history
-from accrual.operators.changes import history_changes
+from accrual.operators.changes import history_changes, reconcile_by_day
 from accrual.operators.ingest import (
     CLEAN_COLUMNS,
     apply_changes,
@@ -410,6 +410,12 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_history_changes(spark, old, new, root, Database.from_env())
 
 
+def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: keys and balances where the published snapshots and a recomputed history agree or differ."""
+    old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))
+    return reconcile_by_day(old, wallet_history(_events(spark, data_dir)))
+
+
 def history_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))
     return history_changes(old, wallet_history(_events(spark, data_dir)))

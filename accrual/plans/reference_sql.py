@@ -316,6 +316,32 @@ SELECT COALESCE(n.user_id, o.user_id) AS user_id, COALESCE(n.date, o.date) AS da
 FROM old o FULL OUTER JOIN new n ON o.user_id = n.user_id AND o.date = n.date
 WHERE o.user_id IS NULL OR n.user_id IS NULL OR o.balance IS DISTINCT FROM n.balance"""
 
+SNAPSHOT_RECONCILIATION = CLEAN_EVENTS_CTE + BALANCE_DAYS_CTE + r"""
+, old AS (
+  SELECT user_id, date, COUNT(*) AS n, COUNT(DISTINCT balance) AS distinct_values,
+         COUNT(balance) AS filled, MIN(balance) AS balance
+  FROM balance_snapshots GROUP BY user_id, date
+), new AS (SELECT user_id, date, CAST(balance AS DOUBLE) AS balance FROM days)
+, keys AS (
+  SELECT COALESCE(o.date, n.date) AS date, o.user_id IS NOT NULL AS in_old, n.user_id IS NOT NULL AS in_new,
+         o.user_id IS NOT NULL AND (o.distinct_values > 1 OR (o.filled > 0 AND o.filled < o.n)) AS conflict,
+         o.balance AS old_balance, n.balance AS new_balance
+  FROM old o FULL OUTER JOIN new n ON o.user_id = n.user_id AND o.date = n.date
+)
+SELECT date,
+       COUNT(*) FILTER (WHERE in_old) AS snapshot_keys,
+       COUNT(*) FILTER (WHERE in_new) AS history_keys,
+       COUNT(*) FILTER (WHERE in_old AND in_new AND NOT conflict
+                        AND old_balance IS NOT DISTINCT FROM new_balance) AS equal,
+       COUNT(*) FILTER (WHERE in_old AND in_new AND NOT conflict
+                        AND old_balance IS DISTINCT FROM new_balance) AS different,
+       COUNT(*) FILTER (WHERE in_old AND NOT in_new AND NOT conflict) AS snapshot_only,
+       COUNT(*) FILTER (WHERE in_new AND NOT in_old) AS history_only,
+       COUNT(*) FILTER (WHERE conflict) AS conflicting_keys,
+       MAX(abs(old_balance - new_balance)) FILTER (WHERE in_old AND in_new AND NOT conflict
+                                                  AND NOT isnan(old_balance)) AS max_abs_difference
+FROM keys GROUP BY date"""
+
 STREAMING_WALLET_BALANCES = CLEAN_EVENTS_CTE + r"""
 SELECT user_id, CAST(SUM(amount) AS DOUBLE) AS balance, MAX(event_date) AS last_event_date, COUNT(*) AS events
 FROM clean GROUP BY user_id"""
@@ -374,6 +400,7 @@ def by_query() -> dict[str, str]:
         "profile_source_daily_volume": PROFILE_SOURCE_DAILY_VOLUME,
         "duplicate_events": DUPLICATE_EVENTS,
         "incremental_export": INCREMENTAL_EXPORT,
+        "snapshot_reconciliation": SNAPSHOT_RECONCILIATION,
         "streaming_wallet_balances": STREAMING_WALLET_BALANCES,
         "streaming_daily_volume": STREAMING_DAILY_VOLUME,
         "backfill_by_day": BACKFILL_HISTORY_WITH_INTEREST,
