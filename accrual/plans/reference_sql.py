@@ -116,6 +116,22 @@ SELECT user_id, date, CAST(balance AS DOUBLE) AS balance FROM days WHERE balance
 DAILY_RATES = CLEAN_EVENTS_CTE + RATES_CTE + r"""
 SELECT date, CAST(rate AS DOUBLE) AS rate FROM rates"""
 
+RATE_VALIDATION = r"""
+WITH parsed AS (
+  SELECT date, rate, published_at,
+         CASE WHEN regexp_full_match(CAST(date AS VARCHAR), '\d{4}-\d{2}-\d{2}')
+              THEN TRY_CAST(CAST(date AS VARCHAR) AS DATE) END AS d,
+         CASE WHEN regexp_full_match(trim(rate), '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+              THEN TRY_CAST(trim(rate) AS DECIMAL(38,18)) END AS r
+  FROM daily_rates
+), ranges AS (
+  SELECT d, MIN(r) AS lo, MAX(r) AS hi FROM parsed WHERE d IS NOT NULL AND r IS NOT NULL GROUP BY d
+)
+SELECT p.date, p.rate, p.published_at,
+       CASE WHEN p.d IS NULL THEN 'bad_date' WHEN p.r IS NULL THEN 'bad_rate' ELSE 'conflict' END AS reason
+FROM parsed p LEFT JOIN ranges g ON p.d = g.d
+WHERE p.d IS NULL OR p.r IS NULL OR g.lo <> g.hi"""
+
 RATE_SCHEDULE = CLEAN_EVENTS_CTE + RATES_CTE + r"""
 , cal AS (
   SELECT CAST(unnest(generate_series(MIN(event_date)::TIMESTAMP, MAX(event_date)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS date
@@ -373,6 +389,7 @@ def by_query() -> dict[str, str]:
         "negative_balances": NEGATIVE_BALANCES,
         "daily_rates": DAILY_RATES,
         "rate_schedule": RATE_SCHEDULE,
+        "rate_validation": RATE_VALIDATION,
         "replay_free_history": REPLAY_FREE_HISTORY,
         "signed_amounts": SIGNED_AMOUNTS,
         "signed_wallet_history": SIGNED_WALLET_HISTORY,

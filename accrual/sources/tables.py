@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", rebalance: bool = False) -> None:
+def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", rebalance: bool = True) -> None:
     """Replace everything at ``path`` with ``df``.
 
-    rebalance asks AQE to gather each partition value's rows into a few evenly
-    sized tasks before writing, so a frame distributed by another key does not
-    write one small file per task and date.
+    With a partition column, rebalance (the default) asks AQE to gather each
+    partition value's rows into a few evenly sized tasks before writing, so a
+    frame distributed by another key does not write one small file per task
+    and partition value; AQE splits a value with many rows across tasks.
     """
     if rebalance and partition_by:
         df = df.hint("rebalance", partition_by)
@@ -22,9 +23,13 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", r
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str = "date") -> None:
-    """Replace only the partitions ``df`` has rows for; other partitions stay."""
+    """Replace only the partitions ``df`` has rows for; other partitions stay.
+
+    Rows are rebalanced by the partition column as in replace_table.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
