@@ -62,6 +62,17 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(spark: SparkSession, df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that reads it.
+
+    For a result that several branches of one query read: they then scan the
+    written files instead of recomputing it, and lineage is cut there, so a
+    lost executor does not reach back to the raw input.
+    """
+    shared_folder(spark)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -17,33 +17,36 @@ from pyspark.sql import functions as F
 
 from accrual.config import DEFAULT_POLICY, InterestPolicy
 from accrual.functions.money import AMOUNT_TYPE, money_product
-from accrual.operators.balances import balance_days
 from accrual.operators.rates import attach_rates
 
 
-def balance_spans(events: DataFrame, end_date, policy: InterestPolicy = DEFAULT_POLICY) -> DataFrame:
+def balance_spans(days: DataFrame, end_date) -> DataFrame:
     """Per user and active day up to end_date: the span of days that day's balance covers.
 
-    end_date is a date Column (e.g. a scalar subquery) or a literal date.
+    ``days`` are balance days (accrual.operators.balances.balance_days) over
+    all events; a day's balance only depends on earlier days, so rows after
+    end_date are dropped after the window and the last span is clamped to
+    end_date. end_date is a date Column (e.g. a scalar subquery) or text.
     Columns: user_id, date (span start), span_end, balance, blocked_first
     (yesterday was an outflow day), has_outflow (blocks the span's second day).
     """
-    end = end_date if not isinstance(end_date, str) else F.lit(end_date).cast("date")
-    upto = events.where(F.col("event_date") <= end)
-    days = balance_days(upto, policy.outflow_types)
+    end = F.lit(end_date).cast("date") if isinstance(end_date, str) else end_date
     w = Window.partitionBy("user_id").orderBy("date")
     next_date = F.lead("date").over(w)
     prev_date = F.lag("date").over(w)
-    return days.select(
+    spans = days.select(
         "user_id",
         "date",
-        F.coalesce(F.date_sub(next_date, 1), end).alias("span_end"),
+        F.coalesce(F.date_sub(next_date, 1), end).alias("_until"),
         "balance",
         F.coalesce((prev_date == F.date_sub("date", 1)) & F.col("prev_outflow"), F.lit(False)).alias(
             "blocked_first"
         ),
         "has_outflow",
     )
+    return spans.where(F.col("date") <= end).select(
+        "user_id", "date", F.least("_until", end).alias("span_end"), "balance", "blocked_first", "has_outflow"
+    )
 
 
 def _earning_spans(spans: DataFrame, policy: InterestPolicy) -> DataFrame:

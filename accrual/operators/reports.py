@@ -32,8 +32,10 @@ def _ranked(top: DataFrame, *order) -> DataFrame:
 
 def busiest_wallets(events: DataFrame, k: int = 20) -> DataFrame:
     """The k users with most clean rows; share of all clean rows; ties by smaller user_id."""
-    total = events.select(F.count("*")).scalar()
     counts = events.groupBy("user_id").agg(F.count("*").alias("events"))
+    # The total is summed from the per-user counts, so the subquery shares
+    # their exchange instead of scanning the events again.
+    total = counts.select(F.sum("events")).scalar()
     order = (F.col("events").desc(), F.col("user_id").asc())
     top = counts.orderBy(*order).limit(k)
     return _ranked(top, *order).select(

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrual.config import DEFAULT_POLICY, run_folder
+from accrual.config import DEFAULT_POLICY, materialize, run_folder
 from accrual.functions.money import doubles_for_output
 from accrual.operators import approx, calendar, profiling, quality, reports
 from accrual.operators.balances import HISTORY_COLUMNS, balance_days, negative_balances, stable_balances, wallet_history
@@ -287,32 +287,35 @@ def unsigned_outflows_by_source(spark: SparkSession, data_dir: str) -> DataFrame
 # Calendar-day interest ---------------------------------------------------------
 
 
-def _last_event_day(events: DataFrame):
-    return events.select(F.max("event_date")).scalar()
+def _last_day(days: DataFrame):
+    return days.select(F.max("date")).scalar()
 
 
 def calendar_interest(spark: SparkSession, data_dir: str, end_date: str | None = None) -> DataFrame:
-    events = _events(spark, data_dir)
-    end = F.lit(end_date).cast("date") if end_date else _last_event_day(events)
+    days = materialize(spark, _days(spark, data_dir))
+    end = end_date if end_date else _last_day(days)
     table, rows = _rates(spark, data_dir)
-    spans = calendar.balance_spans(events, end, DEFAULT_POLICY)
+    spans = calendar.balance_spans(days, end)
     return _out(calendar.calendar_payouts(spans, table, DEFAULT_POLICY, rows))
 
 
 def calendar_interest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: calendar-day interest minus active-day interest, from per-span sums."""
-    events = _events(spark, data_dir)
+    """Per user: calendar-day interest minus active-day interest, from per-span sums.
+
+    Both rules, the period bounds and the end date read the same balance days,
+    which are therefore computed once and checkpointed.
+    """
+    days = materialize(spark, _days(spark, data_dir))
     table, rows = _rates(spark, data_dir)
-    spans = calendar.balance_spans(events, _last_event_day(events), DEFAULT_POLICY)
-    period = events.agg(F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"))
+    spans = calendar.balance_spans(days, _last_day(days))
+    period = days.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
     cal = rate_calendar(period, table, DEFAULT_POLICY.default_rate, rows)
     cal_totals = calendar.calendar_totals(spans, cal, DEFAULT_POLICY)
-    row_totals = payouts(balance_days(events), table, DEFAULT_POLICY, rows).groupBy("user_id").agg(
+    row_totals = payouts(days, table, DEFAULT_POLICY, rows).groupBy("user_id").agg(
         F.sum("interest_amount").alias("interest")
     )
     both = row_totals.select("user_id", F.col("interest").alias("r"), F.lit(None).alias("c")).unionByName(
-        cal_totals.select("user_id", F.lit(None).alias("r"), F.col("interest").alias("c")),
-        allowMissingColumns=False,
+        cal_totals.select("user_id", F.lit(None).alias("r"), F.col("interest").alias("c"))
     )
     zero = F.lit(0)
     summed = both.groupBy("user_id").agg(
