@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from accrual.config import DEFAULT_POLICY, InterestPolicy
 from accrual.functions.money import AMOUNT_TYPE, money_product
-from accrual.operators.rates import attach_rates
+from accrual.operators.rates import BROADCAST_RATE_ROWS, attach_rates
 
 
 def balance_spans(days: DataFrame, end_date) -> DataFrame:
@@ -77,19 +77,27 @@ def calendar_totals(
     spans: DataFrame,
     rate_days: DataFrame,
     policy: InterestPolicy = DEFAULT_POLICY,
+    calendar_rows: int | None = None,
 ) -> DataFrame:
     """Per user: total calendar-day interest, without expanding spans into days.
 
     ``rate_days`` is the rate calendar (date, rate) covering every day of every
     span. Its running sum gives the rate total of any span in O(1); the blocked
-    days' rates are subtracted. The calendar is one row per day, so it is
-    broadcast.
+    days' rates are subtracted. The calendar is broadcast when ``calendar_rows``
+    (its number of days) is known to be at most BROADCAST_RATE_ROWS, and
+    shuffle-joined otherwise. Its running sum is one ordered window over the
+    calendar, whose size is the period's length, not the data's.
     """
     w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = rate_days.select("date", "rate", F.sum(F.col("rate").cast(AMOUNT_TYPE)).over(w).alias("cum"))
-    at_start = F.broadcast(cum.select(F.col("date").alias("_d0"), F.col("rate").alias("_r0"), F.col("cum").alias("_c0")))
-    at_next = F.broadcast(cum.select(F.col("date").alias("_d1"), F.col("rate").alias("_r1")))
-    at_end = F.broadcast(cum.select(F.col("date").alias("_de"), F.col("cum").alias("_ce")))
+    small = calendar_rows is not None and calendar_rows <= BROADCAST_RATE_ROWS
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
+    at_start = side(cum.select(F.col("date").alias("_d0"), F.col("rate").alias("_r0"), F.col("cum").alias("_c0")))
+    at_next = side(cum.select(F.col("date").alias("_d1"), F.col("rate").alias("_r1")))
+    at_end = side(cum.select(F.col("date").alias("_de"), F.col("cum").alias("_ce")))
     earning = _earning_spans(spans, policy)
     joined = (
         earning.join(at_start, earning["date"] == at_start["_d0"])

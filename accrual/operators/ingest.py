@@ -38,10 +38,12 @@ def clean_events(raw: DataFrame, money_type=AMOUNT_TYPE, extra_columns: tuple[st
         parse_amount("amount", money_type).alias("_amount"),
     )
     passthrough = ["user_id", "account_id", "transaction_type", "cdc_operation", "cdc_sequence_num", "source_system"]
-    kept = _rows_where_parsed(
+    values = {"event_time": F.col("_event_time"), "amount": F.col("_amount")}
+    kept = _keep_rows(
         parsed,
         passthrough + list(extra_columns),
-        {"event_time": F.col("_event_time"), "amount": F.col("_amount")},
+        values,
+        F.col("_event_time").isNotNull() & F.col("_amount").isNotNull(),
     )
     return kept.select(
         "event_time",
@@ -57,24 +59,20 @@ def clean_events(raw: DataFrame, money_type=AMOUNT_TYPE, extra_columns: tuple[st
     )
 
 
-def _rows_where_parsed(df: DataFrame, passthrough: list[str], parsed: dict[str, Column]) -> DataFrame:
-    """Rows whose ``parsed`` values are all non-NULL, with those values and ``passthrough``.
+def _keep_rows(df: DataFrame, passthrough: list[str], values: dict[str, Column], keep: Column) -> DataFrame:
+    """Rows where ``keep`` holds, with the computed ``values`` and the ``passthrough`` columns.
 
-    A plain filter on the parsed columns would be pushed below the projection
+    A plain filter on computed columns would be pushed below the projection
     that computes them, and Spark would then evaluate every regular expression
     and cast twice per row (once to filter, once to project). Expanding a
-    zero-or-one element array instead keeps the parsing in one place; the
+    zero-or-one element array instead keeps the computation in one place; the
     pass-through columns stay outside the array, so columns a caller does not
     use are still pruned from the scan.
     """
-    names = list(parsed)
-    usable = F.lit(True)
-    for c in parsed.values():
-        usable = usable & c.isNotNull()
-    fields = F.struct(*[c.alias(n) for n, c in parsed.items()])
+    fields = F.struct(*[c.alias(n) for n, c in values.items()])
     element_type = df.select(fields.alias("_s")).schema["_s"].dataType.simpleString()
-    rows = F.when(usable, F.array(fields)).otherwise(F.array().cast(f"array<{element_type}>"))
-    return df.select(*passthrough, F.inline(rows)).select(*passthrough, *names)
+    rows = F.when(keep, F.array(fields)).otherwise(F.array().cast(f"array<{element_type}>"))
+    return df.select(*passthrough, F.inline(rows)).select(*passthrough, *values)
 
 
 def rejection_reasons() -> Column:
@@ -96,14 +94,21 @@ def judge(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, rejection_reasons().alias("reasons"))
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
-    """Records with at least one reason, columns unchanged plus ``reasons``."""
-    return judged.where(F.size("reasons") > 0)
+def quarantined(raw: DataFrame) -> DataFrame:
+    """Records with at least one reason: their ten stored columns unchanged, plus ``reasons``."""
+    require_columns(raw, RAW_COLUMNS, "change records")
+    judged = raw.select("*", rejection_reasons().alias("_reasons"))
+    return _keep_rows(judged, list(RAW_COLUMNS), {"reasons": F.col("_reasons")}, F.size("_reasons") > 0)
+
 
+def accepted(raw: DataFrame) -> DataFrame:
+    """Records without any reason, cleaned like clean_events.
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """Records without any reason, cleaned like clean_events."""
-    return clean_events(judged.where(F.size("reasons") == 0).drop("reasons"))
+    A record has no reason exactly when it is a clean event with a known
+    transaction type, so the type test is added to cleaning rather than
+    building the reasons array for every row.
+    """
+    return clean_events(raw).where(is_known_type("transaction_type"))
 
 
 def signed_amounts(events: DataFrame, outflow_types=OUTFLOW_TYPES) -> DataFrame:

@@ -23,6 +23,7 @@ from accrual.operators.balances import HISTORY_COLUMNS, balance_days, negative_b
 from accrual.operators.changes import history_changes, reconcile_by_day
 from accrual.operators.ingest import (
     CLEAN_COLUMNS,
+    accepted,
     apply_changes,
     clean_events,
     judge,
@@ -98,10 +99,10 @@ def cdc_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw records with their reasons; valid ones are written as clean events."""
-    judged = judge(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
     out = run_folder(spark, "cdc-quarantine")
-    replace_table(clean_events(judged.where(F.size("reasons") == 0).drop("reasons")), f"{out}/clean_events", "event_date")
-    replace_table(quarantined(judged), f"{out}/quarantine", None)
+    replace_table(accepted(raw), f"{out}/clean_events", "event_date")
+    replace_table(quarantined(raw), f"{out}/quarantine", None)
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -303,14 +304,19 @@ def calendar_interest_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: calendar-day interest minus active-day interest, from per-span sums.
 
     Both rules, the period bounds and the end date read the same balance days,
-    which are therefore computed once and checkpointed.
+    which are therefore computed once and checkpointed. The period bounds are
+    one row; its length decides whether the rate calendar is broadcast.
     """
     days = materialize(spark, _days(spark, data_dir))
     table, rows = _rates(spark, data_dir)
-    spans = calendar.balance_spans(days, _last_day(days))
-    period = days.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    bounds = days.agg(F.min("date").alias("first_day"), F.max("date").alias("last_day")).first()
+    if bounds["first_day"] is None:
+        return spark.createDataFrame([], "user_id bigint, row_interest double, calendar_interest double, difference double")
+    period_days = (bounds["last_day"] - bounds["first_day"]).days + 1
+    period = spark.createDataFrame([(bounds["first_day"], bounds["last_day"])], "first_day date, last_day date")
     cal = rate_calendar(period, table, DEFAULT_POLICY.default_rate, rows)
-    cal_totals = calendar.calendar_totals(spans, cal, DEFAULT_POLICY)
+    spans = calendar.balance_spans(days, F.lit(bounds["last_day"]))
+    cal_totals = calendar.calendar_totals(spans, cal, DEFAULT_POLICY, period_days)
     row_totals = payouts(days, table, DEFAULT_POLICY, rows).groupBy("user_id").agg(
         F.sum("interest_amount").alias("interest")
     )
