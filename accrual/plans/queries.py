@@ -390,17 +390,16 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_payout(spark: SparkSession, data_dir: str, day: str = "2025-05-15") -> DataFrame:
     """Day ``day`` processed from a stored history of the days before it.
 
-    The store is first filled with a full run's history (the last run before
-    ``day``), then the day is run on its own; its rows are read back.
+    The store is first given the history of every day before ``day`` (what
+    the last run left), then the day runs on its own from that stored state;
+    its rows are read back.
     """
     store = jobs.LedgerStore(run_folder(spark, "daily-payout"))
-    cdc = table_path(data_dir, CDC_TABLE)
     rates = load_daily_rates(spark, table_path(data_dir, RATES_TABLE))
-    jobs.stage_clean_events(spark, cdc, store)
-    events = store.read_clean_events(spark).where(F.col("event_date") < F.lit(day).cast("date"))
-    jobs.write_history(spark, balance_days(events), store)
     d = date.fromisoformat(day)
-    jobs.run_day(spark, d, store, rates)
+    events = _events(spark, data_dir)
+    jobs.write_history(spark, balance_days(events.where(F.col("event_date") < F.lit(d))), store)
+    jobs.run_day(spark, d, store, rates, day_events=events.where(F.col("event_date") == F.lit(d)))
     return jobs.history_with_interest(spark, store, d, d)
 
 

@@ -373,6 +373,23 @@ DAILY_PAYOUT_2025_05_15 = BACKFILL_HISTORY_WITH_INTEREST + r"""
 WHERE d.date = DATE '2025-05-15'"""
 
 
+INTEREST_LEDGER_OVER_SNAPSHOTS = CLEAN_EVENTS_CTE + RATES_CTE + r"""
+, history AS (SELECT DISTINCT user_id, date, balance FROM balance_snapshots)
+, outflow_days AS (
+  SELECT DISTINCT user_id, event_date AS date FROM clean WHERE transaction_type IN ('WITHDRAWAL', 'TRANSFER_OUT')
+), flagged AS (
+  SELECT h.user_id, h.date, h.balance,
+         LAG(o.user_id IS NOT NULL) OVER (PARTITION BY h.user_id ORDER BY h.date) AS prev_outflow
+  FROM history h LEFT JOIN outflow_days o ON h.user_id = o.user_id AND h.date = o.date
+)
+SELECT user_id, event_date AS date, CAST(amount AS DOUBLE) AS interest_amount FROM clean
+UNION ALL
+SELECT f.user_id, f.date,
+       CAST(CAST(f.balance AS DECIMAL(24,6)) * CAST(COALESCE(r.rate, 0.001) AS DECIMAL(12,10)) AS DOUBLE)
+FROM flagged f LEFT JOIN rates r ON f.date = r.date
+WHERE f.balance > 100 AND NOT isnan(f.balance) AND NOT COALESCE(f.prev_outflow, FALSE)"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -381,6 +398,7 @@ def by_query() -> dict[str, str]:
         "wallet_history": WALLET_HISTORY,
         "flat_rate_ledger": FLAT_RATE_LEDGER,
         "daily_interest_run": LEDGER,
+        "interest_ledger": INTEREST_LEDGER_OVER_SNAPSHOTS,
         "typed_ledger": TYPED_LEDGER,
         "interest_payouts": INTEREST_PAYOUTS,
         "eligibility_report": ELIGIBILITY_REPORT,
