@@ -60,9 +60,10 @@ def row_count(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count("*").alias("rows"))
 
 
-def value_counts(raw: DataFrame, column: str) -> DataFrame:
-    """Rows per distinct non-NULL value of ``column``, compared exactly."""
-    return raw.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
+def value_counts(raw: DataFrame, column: str, dropna: bool = True) -> DataFrame:
+    """Rows per distinct value of ``column``, compared exactly; NULL forms no group unless dropna is off."""
+    source = raw.where(F.col(column).isNotNull()) if dropna else raw
+    return source.groupBy(column).agg(F.count("*").alias("rows"))
 
 
 def head(raw: DataFrame, n: int = 5, order_by: str = "cdc_sequence_num") -> DataFrame:

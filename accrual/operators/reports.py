@@ -88,6 +88,15 @@ def daily_ledger_totals(typed_ledger: DataFrame) -> DataFrame:
     )
 
 
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows) for each named table: one count per table, unioned."""
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, df in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def eligibility_report(flagged: DataFrame) -> DataFrame:
     """Every history row with the conditions that decide whether it earns."""
     return flagged.select(

@@ -188,3 +188,16 @@ def test_top_k_reports_rank_ties_by_user(spark, flat_dir):
     assert sum(r.share for r in busiest) == pytest.approx(1.0)
     top = q.top_interest_earners(spark, flat_dir).collect()
     assert [r.user_id for r in top] == [3, 1, 4, 5, 2]
+
+
+def test_value_counts_and_table_counts(spark, flat_dir):
+    from accrual.operators.profiling import value_counts
+    from accrual.operators.reports import table_row_counts
+
+    raw = spark.read.parquet(f"{flat_dir}/wallet_cdc.parquet")
+    kept = {r.transaction_type: r.rows for r in value_counts(raw, "transaction_type").collect()}
+    everything = {r.transaction_type: r.rows for r in value_counts(raw, "transaction_type", dropna=False).collect()}
+    assert None not in kept and everything[None] == 1
+    assert sum(everything.values()) == 22
+    counts = {r.table_name: r.rows for r in table_row_counts({"raw": raw, "clean": q.cdc_ingest(spark, flat_dir)}).collect()}
+    assert counts == {"raw": 22, "clean": 16}
