@@ -4,7 +4,6 @@ import tempfile
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from accrual.plans import queries as q
 from tests import fixtures as fx

@@ -5,7 +5,6 @@ import uuid
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from accrual.plans import jobs
 from accrual.plans import queries as q
