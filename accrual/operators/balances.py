@@ -72,6 +72,22 @@ def wallet_history(events: DataFrame) -> DataFrame:
     return balance_days(events).select(*HISTORY_COLUMNS)
 
 
+def account_balances(events: DataFrame) -> DataFrame:
+    """End-of-day balance per user, account and day the account has a clean event.
+
+    Same shape as the user history one level down: aggregate by (user_id,
+    account_id, event_date) with map-side combine, then a running sum per
+    account. Events without an account form their own (NULL) account.
+    """
+    daily = events.groupBy("user_id", "account_id", F.col("event_date").cast("date").alias("date")).agg(
+        F.sum("amount").alias("net_change")
+    )
+    w = Window.partitionBy("user_id", "account_id").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.select("user_id", "account_id", "date", F.sum("net_change").over(w).alias("balance"))
+
+
 def stable_balances(history: DataFrame, threshold=100) -> DataFrame:
     """History rows above ``threshold`` that the user's next calendar day leaves unchanged.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.config import OUTFLOW_TYPES
-from accrual.functions.money import AMOUNT_TYPE
+from accrual.functions.money import AMOUNT_TYPE, money_product
 from accrual.functions.parsing import parse_event_time
 from accrual.functions.predicates import is_outflow
 
@@ -88,6 +88,20 @@ def daily_ledger_totals(typed_ledger: DataFrame) -> DataFrame:
     )
 
 
+def interest_withheld(rated_days: DataFrame) -> DataFrame:
+    """Per user and month: interest not paid because the previous history row had an outflow.
+
+    ``rated_days`` is accrual.operators.interest.with_interest over balance
+    days. Counts rows above the threshold that the outflow rule blocked and the
+    balance x rate they would have earned.
+    """
+    blocked = rated_days.where(F.col("above_threshold") & F.coalesce(F.col("prev_outflow"), F.lit(False)))
+    return blocked.groupBy("user_id", F.trunc("date", "month").cast("date").alias("month")).agg(
+        F.count("*").alias("blocked_days"),
+        F.sum(money_product(F.col("balance"), F.col("rate"))).alias("interest_withheld"),
+    )
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows) for each named table: one count per table, unioned."""
     counts = [df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, df in tables.items()]

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from accrual.config import DEFAULT_POLICY, materialize, run_folder
 from accrual.functions.money import doubles_for_output
 from accrual.operators import approx, calendar, profiling, quality, reports
-from accrual.operators.balances import HISTORY_COLUMNS, balance_days, negative_balances, stable_balances, wallet_history
+from accrual.operators.balances import (
+    HISTORY_COLUMNS,
+    balance_days,
+    negative_balances,
+    stable_balances,
+    wallet_history,
+)
+from accrual.operators.balances import account_balances as account_balances_op
 from accrual.operators.changes import history_changes, reconcile_by_day
 from accrual.operators.ingest import (
     CLEAN_COLUMNS,
@@ -273,6 +280,16 @@ def wallet_daily_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(reports.wallet_daily_statement(_rated_days(spark, data_dir)))
 
 
+def interest_withheld(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and month: interest that balances above the threshold missed because of an outflow."""
+    return _out(reports.interest_withheld(_rated_days(spark, data_dir)))
+
+
+def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-day balance per account within each wallet."""
+    return _out(account_balances_op(_events(spark, data_dir)))
+
+
 def wallet_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(reports.wallet_activity_summary(_rated_days(spark, data_dir)))
 

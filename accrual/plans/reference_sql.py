@@ -390,6 +390,20 @@ FROM flagged f LEFT JOIN rates r ON f.date = r.date
 WHERE f.balance > 100 AND NOT isnan(f.balance) AND NOT COALESCE(f.prev_outflow, FALSE)"""
 
 
+ACCOUNT_BALANCES = CLEAN_EVENTS_CTE + r"""
+SELECT user_id, account_id, date,
+       CAST(SUM(net) OVER (PARTITION BY user_id, account_id ORDER BY date) AS DOUBLE) AS balance
+FROM (SELECT user_id, account_id, event_date AS date, SUM(amount) AS net FROM clean GROUP BY ALL)"""
+
+INTEREST_WITHHELD = BASE + r"""
+SELECT d.user_id, CAST(date_trunc('month', d.date) AS DATE) AS month, COUNT(*) AS blocked_days,
+       CAST(SUM(CAST(d.balance AS DECIMAL(24,6)) * CAST(COALESCE(r.rate, 0.001) AS DECIMAL(12,10))) AS DOUBLE)
+         AS interest_withheld
+FROM days d LEFT JOIN rates r ON d.date = r.date
+WHERE d.balance > 100 AND COALESCE(d.prev_outflow, FALSE)
+GROUP BY ALL"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -436,6 +450,8 @@ def by_query() -> dict[str, str]:
         "duplicate_events": DUPLICATE_EVENTS,
         "incremental_export": INCREMENTAL_EXPORT,
         "snapshot_reconciliation": SNAPSHOT_RECONCILIATION,
+        "account_balances": ACCOUNT_BALANCES,
+        "interest_withheld": INTEREST_WITHHELD,
         "streaming_wallet_balances": STREAMING_WALLET_BALANCES,
         "streaming_daily_volume": STREAMING_DAILY_VOLUME,
         "backfill_by_day": BACKFILL_HISTORY_WITH_INTEREST,
