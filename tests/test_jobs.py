@@ -147,3 +147,12 @@ def test_interest_ledger_over_a_supplied_history(spark):
     # May 1 outflow blocks May 2.
     assert sorted(payouts) == [(1, 1, 0.2), (1, 2, 0.2), (3, 3, 0.5)]
     assert len(rows) == events + 3
+
+
+def test_carried_state_equals_the_state_derived_from_history(spark, rated_dir):
+    store = jobs.LedgerStore(tempfile.mkdtemp(prefix="accrual-state-"))
+    jobs.backfill_by_day(spark, f"{rated_dir}/wallet_cdc.parquet", f"{rated_dir}/daily_rates.parquet", store)
+    for day in (date(2025, 5, 3), date(2025, 5, 6)):
+        carried = bag(store.read_state(spark, day).collect())
+        derived = bag(q.wallet_state_as_of(spark, rated_dir, day.isoformat()).collect())
+        assert carried == derived
