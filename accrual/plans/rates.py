@@ -32,7 +32,10 @@ def load_daily_rates(spark: SparkSession, path: str | None) -> Rates | None:
     raw = read_rates_optional(spark, path)
     if raw is None:
         return None
-    cleaned = clean_rates(raw)
+    # One row per date at most: kept in memory so that every later use
+    # (each day of a backfill, each branch of a report) skips re-reading and
+    # re-parsing the raw table.
+    cleaned = clean_rates(raw).persist()
     stats = cleaned.agg(
         F.count("*").alias("rows"),
         F.slice(F.sort_array(F.collect_set(F.when(F.col("conflicting"), F.col("date").cast("string")))), 1, _NAMED_CONFLICTS).alias(
