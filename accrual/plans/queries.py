@@ -221,7 +221,7 @@ def interest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     checked_path = f"{store.root}/checked_history"
     replace_table(history_days(snapshots, events, DEFAULT_POLICY), checked_path, None)
     days = spark.read.parquet(checked_path)
-    jobs.write_ledger(ledger(events, payouts(days, table, DEFAULT_POLICY, rows), typed=True), store)
+    jobs.write_ledger(jobs.ledger_for_storage(events, payouts(days, table, DEFAULT_POLICY, rows)), store)
     return store.read_ledger(spark).select(*LEDGER_COLUMNS)
 
 

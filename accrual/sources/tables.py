@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", rebalance: bool = True) -> None:
+def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", rebalance: bool = False) -> None:
     """Replace everything at ``path`` with ``df``.
 
-    With a partition column, rebalance (the default) asks AQE to gather each
-    partition value's rows into a few evenly sized tasks before writing, so a
-    frame distributed by another key does not write one small file per task
-    and partition value; AQE splits a value with many rows across tasks.
+    rebalance asks AQE to gather each partition value's rows into a few evenly
+    sized tasks before writing, so a frame distributed by another key (user,
+    after a window) does not write one small file per task and partition
+    value; AQE splits a value with many rows across tasks. Frames that come
+    straight from a scan of date-ordered input are already clustered by date
+    and are written without that extra shuffle.
     """
     if rebalance and partition_by:
         df = df.hint("rebalance", partition_by)
