@@ -1,6 +1,6 @@
 """Cleaning, validating and reshaping raw change events.
 
-Clean events keep the eight contract columns plus ``event_date``; ``amount`` is
+Clean events keep the eight required columns plus ``event_date``; ``amount`` is
 an exact decimal (see accrual.functions.money). Every transform here is a
 narrow, per-row projection or filter except where noted, so it fuses into the
 scan's code-generated stage.
@@ -28,8 +28,8 @@ def clean_events(raw: DataFrame, money_type=AMOUNT_TYPE, extra_columns: tuple[st
     """Typed events: rows with a usable time, user and amount, one per input row.
 
     Replays, UPDATE/DELETE records and unknown or NULL types all stay; text
-    columns are copied unchanged. Columns beyond the contract are dropped
-    unless named in ``extra_columns`` (appended after the contract columns).
+    columns are copied unchanged. Columns beyond the required ones are dropped
+    unless named in ``extra_columns`` (appended after the required columns).
     """
     require_columns(raw, CDC_COLUMNS + tuple(extra_columns), "change events")
     parsed = raw.where(F.col("user_id").isNotNull()).select(
@@ -88,7 +88,7 @@ def rejection_reasons() -> Column:
     )
 
 
-def judge(raw: DataFrame) -> DataFrame:
+def validate_records(raw: DataFrame) -> DataFrame:
     """Raw records (their ten stored columns) with a ``reasons`` array."""
     require_columns(raw, RAW_COLUMNS, "change records")
     return raw.select(*RAW_COLUMNS, rejection_reasons().alias("reasons"))
@@ -97,8 +97,8 @@ def judge(raw: DataFrame) -> DataFrame:
 def quarantined(raw: DataFrame) -> DataFrame:
     """Records with at least one reason: their ten stored columns unchanged, plus ``reasons``."""
     require_columns(raw, RAW_COLUMNS, "change records")
-    judged = raw.select("*", rejection_reasons().alias("_reasons"))
-    return _keep_rows(judged, list(RAW_COLUMNS), {"reasons": F.col("_reasons")}, F.size("_reasons") > 0)
+    validated = raw.select("*", rejection_reasons().alias("_reasons"))
+    return _keep_rows(validated, list(RAW_COLUMNS), {"reasons": F.col("_reasons")}, F.size("_reasons") > 0)
 
 
 def accepted(raw: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from accrual.operators.ingest import (
     accepted,
     apply_changes,
     clean_events,
-    judge,
+    validate_records,
     quarantined,
     signed_amounts,
     without_replays,
@@ -100,7 +100,7 @@ def _ledger(spark: SparkSession, data_dir: str, typed: bool = False, with_rates:
 
 
 def cdc_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean events: parsed time and amount, contract columns, unusable rows dropped."""
+    """Clean events: parsed time and amount, required columns, unusable rows dropped."""
     return _out(_events(spark, data_dir).select(*CLEAN_COLUMNS))
 
 
@@ -114,7 +114,7 @@ def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_metrics(judge(_raw(spark, data_dir)))
+    return quality.quality_metrics(validate_records(_raw(spark, data_dir)))
 
 
 def signed_amounts_query(spark: SparkSession, data_dir: str) -> DataFrame:

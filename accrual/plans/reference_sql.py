@@ -175,7 +175,7 @@ WHERE transaction_type IN ('WITHDRAWAL', 'TRANSFER_OUT') AND source_system IS NO
 GROUP BY source_system"""
 
 QUARANTINE_CTE = r"""
-, judged AS (
+, validated AS (
   SELECT event_time, user_id, account_id, amount, transaction_type, cdc_operation, cdc_sequence_num,
          source_system, ingested_at, memo,
          list_filter([
@@ -189,16 +189,16 @@ QUARANTINE_CTE = r"""
 )"""
 
 CDC_QUARANTINE = CLEAN_EVENTS_CTE + QUARANTINE_CTE + r"""
-SELECT * FROM judged WHERE len(reasons) > 0"""
+SELECT * FROM validated WHERE len(reasons) > 0"""
 
 QUALITY_METRICS = CLEAN_EVENTS_CTE + QUARANTINE_CTE + r"""
-SELECT 'rows_read' AS metric, COUNT(*) AS rows FROM judged
-UNION ALL SELECT 'rows_valid', COUNT(*) FILTER (WHERE len(reasons) = 0) FROM judged
-UNION ALL SELECT 'rows_rejected', COUNT(*) FILTER (WHERE len(reasons) > 0) FROM judged
-UNION ALL SELECT 'bad_event_time', COUNT(*) FILTER (WHERE list_contains(reasons, 'bad_event_time')) FROM judged
-UNION ALL SELECT 'missing_user_id', COUNT(*) FILTER (WHERE list_contains(reasons, 'missing_user_id')) FROM judged
-UNION ALL SELECT 'bad_amount', COUNT(*) FILTER (WHERE list_contains(reasons, 'bad_amount')) FROM judged
-UNION ALL SELECT 'bad_transaction_type', COUNT(*) FILTER (WHERE list_contains(reasons, 'bad_transaction_type')) FROM judged"""
+SELECT 'rows_read' AS metric, COUNT(*) AS rows FROM validated
+UNION ALL SELECT 'rows_valid', COUNT(*) FILTER (WHERE len(reasons) = 0) FROM validated
+UNION ALL SELECT 'rows_rejected', COUNT(*) FILTER (WHERE len(reasons) > 0) FROM validated
+UNION ALL SELECT 'bad_event_time', COUNT(*) FILTER (WHERE list_contains(reasons, 'bad_event_time')) FROM validated
+UNION ALL SELECT 'missing_user_id', COUNT(*) FILTER (WHERE list_contains(reasons, 'missing_user_id')) FROM validated
+UNION ALL SELECT 'bad_amount', COUNT(*) FILTER (WHERE list_contains(reasons, 'bad_amount')) FROM validated
+UNION ALL SELECT 'bad_transaction_type', COUNT(*) FILTER (WHERE list_contains(reasons, 'bad_transaction_type')) FROM validated"""
 
 LATE_ARRIVALS = CLEAN_EVENTS_CTE + r"""
 SELECT user_id, MIN(event_date) AS first_affected_date, COUNT(*) AS late_events
