@@ -8,7 +8,7 @@ scan's code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -136,20 +136,33 @@ TRANSACTION_KEY = ("event_time", "user_id", "account_id", "transaction_type")
 def apply_changes(events: DataFrame) -> DataFrame:
     """Current state of each wallet transaction after its UPDATE and DELETE records.
 
-    A transaction is identified by TRANSACTION_KEY. Its records are ordered by
-    cdc_sequence_num (replays collapse, since they share the number); the last
-    one decides: a DELETE removes the transaction, anything else (INSERT,
-    UPDATE or a NULL operation) sets its amount and attributes. Output: the
+    Records sharing TRANSACTION_KEY are ordered by cdc_sequence_num. Each
+    INSERT opens a new transaction (a replay of the same record does not);
+    UPDATE and DELETE records, and records without an operation, apply to
+    the transaction opened before them (records before any INSERT form one
+    transaction of their own). A transaction's last record decides: a DELETE
+    removes it, anything else sets its amount and attributes. Output: the
     clean columns of that last record, plus ``records`` (change records
-    received, replays included) and ``first_sequence_num`` (the one that
-    created it).
-    A single aggregation with map-side combine; no row travels more than once.
+    received, replays included) and ``first_sequence_num`` (the record that
+    opened it).
+
+    One window over each transaction key, whose groups hold a handful of
+    records however active the wallet is, then one aggregation over the same
+    partitioning.
     """
+    by_key = Window.partitionBy(*TRANSACTION_KEY).orderBy("cdc_sequence_num")
+    opens = (F.col("cdc_operation") == "INSERT") & ~F.coalesce(
+        F.lag("cdc_sequence_num").over(by_key) == F.col("cdc_sequence_num"), F.lit(False)
+    )
+    numbered = events.withColumn(
+        "_txn",
+        F.sum(F.when(opens, 1).otherwise(0)).over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
     latest = F.max_by(
         F.struct("amount", "cdc_operation", "cdc_sequence_num", "source_system", "event_date"),
         "cdc_sequence_num",
     )
-    state = events.groupBy(*TRANSACTION_KEY).agg(
+    state = numbered.groupBy(*TRANSACTION_KEY, "_txn").agg(
         latest.alias("last"),
         F.count("*").alias("records"),
         F.min("cdc_sequence_num").alias("first_sequence_num"),

@@ -174,11 +174,18 @@ def test_apply_changes_takes_the_last_record_of_each_transaction(spark):
         fx._row(4, 2, 9, "DEPOSIT", "50.00", op="DELETE"),
         fx._row(5, 3, 9, "WITHDRAWAL", "-10.00"),
     ]
+    # Two separate deposits that happen to share time, user, account and type.
+    events += [fx._row(6, 4, 9, "DEPOSIT", "30.00"), fx._row(7, 4, 9, "DEPOSIT", "30.00"),
+               fx._row(8, 4, 9, "DEPOSIT", "35.00", op="UPDATE")]
     folder = fx.write_tables(spark, tempfile.mkdtemp(prefix="accrual-changes-"), events=events)
-    rows = {r.event_date.day: r for r in q.cdc_apply_changes(spark, folder).collect()}
+    got = q.cdc_apply_changes(spark, folder).collect()
+    rows = {r.event_date.day: r for r in got if r.event_date.day != 4}
     assert set(rows) == {1, 3}
     assert rows[1].amount == 120.0 and rows[1].cdc_operation == "UPDATE" and rows[1].first_sequence_num == 1
+    assert rows[1].records == 2
     assert rows[3].amount == -10.0
+    fourth = sorted((r.first_sequence_num, r.amount) for r in got if r.event_date.day == 4)
+    assert fourth == [(6, 30.0), (7, 35.0)]
 
 
 def test_top_k_reports_rank_ties_by_user(spark, flat_dir):
