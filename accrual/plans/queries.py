@@ -161,6 +161,30 @@ def late_arrivals(spark: SparkSession, data_dir: str, cutoff: str = "2025-05-20
     return reports.late_arrivals(events, cutoff)
 
 
+def late_event_corrections(spark: SparkSession, data_dir: str, cutoff: str = "2025-05-20 00:00:00") -> DataFrame:
+    """History rows and payouts that events landing after ``cutoff`` change, to publish as corrections.
+
+    For each user with a late event (see late_arrivals), every history row
+    from the first affected day on, with its balance and payout (NULL when it
+    does not pay). Balance days are aggregated and windowed for all users
+    first and only then joined to the late users, so no raw event is shuffled
+    by user and a very active wallet cannot overload one task.
+    """
+    events = clean_events(_raw(spark, data_dir), extra_columns=("ingested_at",))
+    late = reports.late_arrivals(events, cutoff).select("user_id", "first_affected_date")
+    table, rows = _rates(spark, data_dir)
+    rated = with_interest(balance_days(events), table, DEFAULT_POLICY, rows)
+    changed = rated.join(late, "user_id").where(F.col("date") >= F.col("first_affected_date"))
+    return _out(
+        changed.select(
+            "user_id",
+            "date",
+            "balance",
+            F.when(F.col("eligible"), F.col("interest")).alias("interest_amount"),
+        )
+    )
+
+
 def approx_balance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(approx.approx_balance_distribution(wallet_history(_events(spark, data_dir)), DEFAULT_POLICY.threshold))
 

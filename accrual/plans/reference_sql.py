@@ -404,6 +404,18 @@ WHERE d.balance > 100 AND COALESCE(d.prev_outflow, FALSE)
 GROUP BY ALL"""
 
 
+LATE_EVENT_CORRECTIONS = BASE + r"""
+, late AS (
+  SELECT user_id, MIN(event_date) AS first_day
+  FROM clean
+  WHERE ingested_at >= TIMESTAMPTZ '2025-05-20 00:00:00+00' AND event_time < TIMESTAMPTZ '2025-05-20 00:00:00+00'
+  GROUP BY user_id
+)
+SELECT d.user_id, d.date, CAST(d.balance AS DOUBLE) AS balance, CAST(p.interest_amount AS DOUBLE) AS interest_amount
+FROM days d JOIN late l ON d.user_id = l.user_id AND d.date >= l.first_day
+LEFT JOIN payouts p ON p.user_id = d.user_id AND p.date = d.date"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
@@ -452,6 +464,7 @@ def by_query() -> dict[str, str]:
         "snapshot_reconciliation": SNAPSHOT_RECONCILIATION,
         "account_balances": ACCOUNT_BALANCES,
         "interest_withheld": INTEREST_WITHHELD,
+        "late_event_corrections": LATE_EVENT_CORRECTIONS,
         "streaming_wallet_balances": STREAMING_WALLET_BALANCES,
         "streaming_daily_volume": STREAMING_DAILY_VOLUME,
         "backfill_by_day": BACKFILL_HISTORY_WITH_INTEREST,
