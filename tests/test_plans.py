@@ -17,6 +17,7 @@ LAZY_QUERIES = [
     q.ledger_totals, q.wallet_state_as_of, q.late_arrivals, q.cdc_apply_changes, q.quality_metrics,
     q.profile_nulls, q.profile_schema, q.profile_daily_volume, q.duplicate_events, q.approx_daily_active_users,
     q.approx_amount_quantiles, q.approx_balance_distribution, q.history_changes_query,
+    q.snapshot_reconciliation, q.account_balances, q.interest_withheld, q.late_event_corrections,
 ]
 
 
