@@ -65,7 +65,10 @@ def parse_amount(col: Column | str, money_type=AMOUNT_TYPE) -> Column:
     """Exact decimal value of an amount text, or NULL when it is not decimal text.
 
     Surrounding white space is ignored. Numeric columns are accepted as well and
-    go through their text form, so a double 12.5 reads as 12.5.
+    go through their text form, so a double 12.5 reads as 12.5. A value that
+    needs more integer digits than the money type holds (20 for the default)
+    does not fit and counts as invalid; fraction digits beyond its scale round
+    half up.
     """
     s = F.trim(_text(col))
     return F.when(s.rlike(DECIMAL_TEXT_PATTERN), s.try_cast(money_type))
