@@ -72,20 +72,40 @@ def wallet_history(events: DataFrame) -> DataFrame:
     return balance_days(events).select(*HISTORY_COLUMNS)
 
 
-def account_balances(events: DataFrame) -> DataFrame:
-    """End-of-day balance per user, account and day the account has a clean event.
+def account_days(events: DataFrame) -> DataFrame:
+    """Per user, account and active day: net_change, events, balance, opening_balance.
 
     Same shape as the user history one level down: aggregate by (user_id,
     account_id, event_date) with map-side combine, then a running sum per
     account. Events without an account form their own (NULL) account.
     """
     daily = events.groupBy("user_id", "account_id", F.col("event_date").cast("date").alias("date")).agg(
-        F.sum("amount").alias("net_change")
+        F.sum("amount").alias("net_change"), F.count("*").alias("events")
     )
     w = Window.partitionBy("user_id", "account_id").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return daily.select("user_id", "account_id", "date", F.sum("net_change").over(w).alias("balance"))
+    return daily.select("*", F.sum("net_change").over(w).alias("balance")).withColumn(
+        "opening_balance", F.col("balance") - F.col("net_change")
+    )
+
+
+def account_balances(events: DataFrame) -> DataFrame:
+    """End-of-day balance per user, account and day the account has a clean event."""
+    return account_days(events).select("user_id", "account_id", "date", "balance")
+
+
+def account_statement(events: DataFrame) -> DataFrame:
+    """Per account and active day: opening balance, net movement, closing balance and events."""
+    return account_days(events).select(
+        "user_id",
+        "account_id",
+        "date",
+        "opening_balance",
+        "net_change",
+        F.col("balance").alias("closing_balance"),
+        "events",
+    )
 
 
 def stable_balances(history: DataFrame, threshold=100) -> DataFrame:

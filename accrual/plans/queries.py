@@ -27,6 +27,7 @@ from accrual.operators.balances import (
     wallet_history,
 )
 from accrual.operators.balances import account_balances as account_balances_op
+from accrual.operators.balances import account_statement as account_statement_op
 from accrual.operators.changes import history_changes, reconcile_by_day
 from accrual.operators.ingest import (
     CLEAN_COLUMNS,
@@ -314,6 +315,11 @@ def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(account_balances_op(_events(spark, data_dir)))
 
 
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and active day: opening, net and closing balance and event count."""
+    return _out(account_statement_op(_events(spark, data_dir)))
+
+
 def wallet_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(reports.wallet_activity_summary(_rated_days(spark, data_dir)))
 

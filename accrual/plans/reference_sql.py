@@ -395,6 +395,17 @@ SELECT user_id, account_id, date,
        CAST(SUM(net) OVER (PARTITION BY user_id, account_id ORDER BY date) AS DOUBLE) AS balance
 FROM (SELECT user_id, account_id, event_date AS date, SUM(amount) AS net FROM clean GROUP BY ALL)"""
 
+ACCOUNT_STATEMENT = CLEAN_EVENTS_CTE + r"""
+, account_daily AS (
+  SELECT user_id, account_id, event_date AS date, SUM(amount) AS net, COUNT(*) AS events
+  FROM clean GROUP BY ALL
+), running AS (
+  SELECT *, SUM(net) OVER (PARTITION BY user_id, account_id ORDER BY date) AS closing FROM account_daily
+)
+SELECT user_id, account_id, date, CAST(closing - net AS DOUBLE) AS opening_balance, CAST(net AS DOUBLE) AS net_change,
+       CAST(closing AS DOUBLE) AS closing_balance, events
+FROM running"""
+
 INTEREST_WITHHELD = BASE + r"""
 SELECT d.user_id, CAST(date_trunc('month', d.date) AS DATE) AS month, COUNT(*) AS blocked_days,
        CAST(SUM(CAST(d.balance AS DECIMAL(24,6)) * CAST(COALESCE(r.rate, 0.001) AS DECIMAL(12,10))) AS DOUBLE)
@@ -463,6 +474,7 @@ def by_query() -> dict[str, str]:
         "incremental_export": INCREMENTAL_EXPORT,
         "snapshot_reconciliation": SNAPSHOT_RECONCILIATION,
         "account_balances": ACCOUNT_BALANCES,
+        "account_statement": ACCOUNT_STATEMENT,
         "interest_withheld": INTEREST_WITHHELD,
         "late_event_corrections": LATE_EVENT_CORRECTIONS,
         "streaming_wallet_balances": STREAMING_WALLET_BALANCES,

@@ -18,6 +18,7 @@ LAZY_QUERIES = [
     q.profile_nulls, q.profile_schema, q.profile_daily_volume, q.duplicate_events, q.approx_daily_active_users,
     q.approx_amount_quantiles, q.approx_balance_distribution, q.history_changes_query,
     q.snapshot_reconciliation, q.account_balances, q.interest_withheld, q.late_event_corrections,
+    q.account_statement,
 ]
 
 
