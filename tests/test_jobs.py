@@ -156,3 +156,16 @@ def test_carried_state_equals_the_state_derived_from_history(spark, rated_dir):
         carried = bag(store.read_state(spark, day).collect())
         derived = bag(q.wallet_state_as_of(spark, rated_dir, day.isoformat()).collect())
         assert carried == derived
+
+
+def test_corrections_cover_every_row_from_the_first_late_day(spark, rated_dir):
+    # Every fixture event lands on 2025-06-01, after the cutoff, so every user
+    # is affected from their first day and the corrections are the whole history.
+    corrections = bag(q.late_event_corrections(spark, rated_dir).collect())
+    payouts = {(r.user_id, r.date): r.interest_amount for r in q.interest_payouts(spark, rated_dir).collect()}
+    full = bag(
+        (r.user_id, r.date, r.balance, payouts.get((r.user_id, r.date)))
+        for r in q.wallet_history_query(spark, rated_dir).collect()
+    )
+    assert corrections == full
+    assert q.late_event_corrections(spark, rated_dir, cutoff="2025-06-02 00:00:00").count() == 0
