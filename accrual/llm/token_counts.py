@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT) ->
             counts: list[int] = []
             for first, last in slices(column):
                 counts += count(column.slice(first, last - first).to_pylist())
-            sizes = pa.compute.binary_length(column).cast(pa.int64())
+            sizes = pc.binary_length(column).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), sizes, pa.array(counts, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],

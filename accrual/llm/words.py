@@ -94,23 +94,24 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of every row: byte ``starts`` and ``ends``, 64-bit ``ids``, and for each row the
-    number of its first word in ``bounds`` (with a last end)."""
+    """The words of every row: byte ``starts`` and ``ends``, 64-bit ``ids``, and for each row its
+    first byte in ``offsets`` and the number of its first word in ``bounds`` (both with a last
+    end)."""
 
     def __init__(self, column: pa.Array, lower: bool = False) -> None:
-        self.data, offsets = text_bytes(column)
+        self.data, self.offsets = text_bytes(column)
         n = len(self.data)
         space = np.ones(n + 1, dtype=bool)
         space[:n] = _SPACE[self.data]
         edge = np.zeros(n + 1, dtype=bool)
-        edge[offsets] = True
+        edge[self.offsets] = True
         before = np.ones(n + 1, dtype=bool)
         before[1:] = space[:n]
         self.starts = np.flatnonzero(~space & (before | edge))
         self.ends = np.flatnonzero(~before & (space | edge))
         table = _BYTE_HASH[_LOWER] if lower else _BYTE_HASH
         self.ids = mix(_run_hashes(table[self.data], self.starts, self.ends, _BYTES))
-        self.bounds = np.searchsorted(self.starts, offsets)
+        self.bounds = np.searchsorted(self.starts, self.offsets)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words within a row, and each row's first run (with a
