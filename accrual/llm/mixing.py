@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from math import ceil, sqrt
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.llm.common import store
@@ -97,8 +97,14 @@ def fill(sizes: Sequence[int], budget: int) -> list[bool]:
     return taken
 
 
+def word_count(text: Column | str) -> Column:
+    """Words between ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
 def mix_sources(items: DataFrame, quotas: Mapping, most: int = 2, seed: int = 0) -> DataFrame:
-    """How often to take each document: ``doc_id``, ``size`` and ``copies`` (0 to ``most``).
+    """How often to take each document: ``doc_id``, ``size``, ``sources`` (sorted) and ``copies``
+    (0 to ``most``).
 
     ``items`` has ``doc_id``, ``size`` (words) and ``sources`` (an array; null elements name the
     null source, a null array none). ``quotas`` gives the words wanted from each source. The driver
@@ -126,7 +132,7 @@ def mix_sources(items: DataFrame, quotas: Mapping, most: int = 2, seed: int = 0)
         for r, w in zip(found, words, strict=True)
     ]
     if not plan:
-        return rows.select("doc_id", "size", F.lit(0).alias("copies"))
+        return rows.withColumn("copies", F.lit(0))
     spark = rows.sparkSession
     plan_table = spark.createDataFrame(
         [(k, *p) for k, p in enumerate(plan)],
@@ -135,9 +141,10 @@ def mix_sources(items: DataFrame, quotas: Mapping, most: int = 2, seed: int = 0)
     order = F.xxhash64("doc_id", F.lit(seed))
     dealt = (
         rows.join(F.broadcast(plan_table), rows["sources"].eqNullSafe(plan_table["sources"]))
+        .drop(plan_table["sources"])
         .withColumn("order", order)
         .withColumn("bucket", F.pmod("order", "buckets"))
-        .select("doc_id", "size", "group", "base", "budget", "bucket", "order")
+        .select("doc_id", "size", "sources", "group", "base", "budget", "bucket", "order")
     )
     upto = F.sum("words").over(Window.partitionBy("group").orderBy("bucket"))
     buckets = (
@@ -151,11 +158,10 @@ def mix_sources(items: DataFrame, quotas: Mapping, most: int = 2, seed: int = 0)
     def last_bucket(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["order", "doc_id", "size"])
         more = fill(rows["size"].tolist(), int(rows["left"].iloc[0]))
-        return rows[["doc_id", "size"]].assign(copies=rows["base"] + more)
+        return rows[["doc_id", "size", "sources"]].assign(copies=rows["base"] + more)
 
-    fine = placed.where(at_end).groupBy("group").applyInPandas(
-        last_bucket, "doc_id long, size long, copies int"
-    )
+    schema = f"doc_id long, size long, sources {rows.schema['sources'].dataType.simpleString()}, copies int"
+    fine = placed.where(at_end).groupBy("group").applyInPandas(last_bucket, schema)
     return placed.where(~at_end).select(
-        "doc_id", "size", (F.col("base") + F.col("whole").cast("int")).alias("copies")
+        "doc_id", "size", "sources", (F.col("base") + F.col("whole").cast("int")).alias("copies")
     ).union(fine)

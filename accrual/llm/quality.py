@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrual.llm.common import texts
@@ -218,18 +218,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     return QualityModel.fit(Lines(features, np.concatenate([np.zeros(0), *lengths]), bounds), good[: len(rows)] if rows else good)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, good_score: float = GOOD_SCORE) -> DataFrame:
-    """Per document: ``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from
-    ``good_score`` on, else 0). A null, empty or blank text gets the share of good training
-    documents."""
+def quality_score(text: Column | str, model: QualityModel) -> Column:
+    """The score of each text, 0 to 1, higher is better. A null, empty or blank text gets the share
+    of good training documents."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("text")
-            scores = [model.score(read_lines(column.slice(a, b - a))) for a, b in slices(column)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate([np.zeros(0), *scores]))], ["doc_id", "score"]
-            )
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
+        scores = [model.score(read_lines(column.slice(a, b - a))) for a, b in slices(column)]
+        return pa.array(np.concatenate([np.zeros(0), *scores]))
+
+    return score(F.coalesce(text, F.lit("")))
 
-    scored = texts(docs).mapInArrow(score, "doc_id long, score double")
+
+def score_quality(docs: DataFrame, model: QualityModel, good_score: float = GOOD_SCORE) -> DataFrame:
+    """Per document: ``doc_id``, ``score`` as of ``quality_score``, and ``predicted``: 1 from
+    ``good_score`` on, else 0."""
+    scored = texts(docs).select("doc_id", quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= good_score).cast("int"))
