@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from accrual.config import run_folder
 
+#: Most rows of a few numbers each that are broadcast, some ten megabytes.
+BROADCAST_ROWS = 500_000
+
 
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents: a null text is empty, a row without an id is left
@@ -25,3 +28,13 @@ def store(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_rows(docs: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents with narrow ``rows`` by ``doc_id``.
+
+    Up to ``BROADCAST_ROWS`` rows, counted first, are sent to the texts, which then stay where they
+    are; more are joined by a shuffle. ``rows`` is read twice.
+    """
+    small = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(rows) if small else rows, "doc_id", how)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accrual.llm.common import store, texts
+from accrual.llm.common import join_rows, store, texts
 from accrual.llm.words import Words, slices
 
 PASSAGE_WORDS = 50
@@ -95,7 +95,10 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
         firsts.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
         .where("a < b").select("anchor")
     )
-    suspects = firsts.join(shared, "anchor").groupBy("doc_id", "digest").agg(F.collect_list("anchor").alias("anchors"))
+    suspects = store(
+        firsts.join(shared, "anchor").groupBy("doc_id", "digest").agg(F.collect_list("anchor").alias("anchors")),
+        "suspects",
+    )
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +124,7 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
                 )
 
     parsed = store(
-        texts(docs).join(suspects, "doc_id").mapInArrow(
+        join_rows(texts(docs), suspects.select("doc_id").distinct(), "left_semi").join(suspects, "doc_id").mapInArrow(
             phrases, "doc_id long, digest binary, text string, places array<int>, phrases array<long>"
         ).where(F.size("places") > 0),
         "phrases",

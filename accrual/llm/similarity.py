@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accrual.llm.common import store, texts
+from accrual.llm.common import join_rows, store, texts
 from accrual.llm.components import connected_components
 from accrual.llm.words import Words, mix, slices
 
 #: Share of documents from which an n-gram counts as common, and documents counted together.
 COMMON_SHARE = 1 / 400
 COUNTED_TOGETHER = 4000
-#: Bits of a document's token bitmap.
-BITMAP_BITS = 2048
+#: Fewest bits of a token bitmap. Longer sets have as many as their tokens, rounded up to a power of
+#: two, so that bitmaps tell long documents apart as well as short ones.
+LEAST_BITS = 256
 #: Documents in a leaf, and nodes below a node.
 LEAF = 16
 FAN_OUT = 4
@@ -87,11 +88,20 @@ def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, dtype=bool)
-    bits[(grams % np.uint64(BITMAP_BITS)).astype(np.int64)] = True
+    width = max(LEAST_BITS, 1 << (len(grams) - 1).bit_length())
+    bits = np.zeros(width, dtype=bool)
+    bits[(grams % np.uint64(width)).astype(np.int64)] = True
     return np.packbits(bits).tobytes()
 
 
+def _folded(bitmap: bytes, width: int) -> bytes:
+    """The bitmap as it would be with ``width`` bits, which is its own width or half of it."""
+    if len(bitmap) * 8 == width:
+        return bitmap
+    half = np.frombuffer(bitmap, np.uint8).reshape(2, -1)
+    return (half[0] | half[1]).tobytes()
+
+
 class SignatureTree:
     """Documents by size, and above them levels of nodes. ``levels[0]`` are the leaves."""
 
@@ -177,13 +187,27 @@ def _tasks(rows: DataFrame, group: str, size: str) -> DataFrame:
         lambda x: F.xxhash64(group, F.least(x.cast("long"), part.cast("long")), F.greatest(x.cast("long"), part.cast("long"))),
     )
     dealt = rows.withColumn("task", F.explode(others)).drop(group, size)
-    return dealt.repartition("task").sortWithinPartitions("task", "n")
+    return dealt.repartition("task").sortWithinPartitions("task")
 
 
-def _spanning(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
-    """One link from each document to the one that its label names."""
-    own = np.flatnonzero(label != np.arange(len(label)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(ids[label[own]])], ["a", "b"])
+def _connect(
+    ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], percent: int,
+    linked: Callable[[int, int], bool] | None = None,
+) -> Iterator[pa.RecordBatch]:
+    """Links that tie connected documents together, one for each document but the first.
+
+    There is a tree for each width of bitmap. It also gets those of twice the width that are small
+    enough to be similar to one of its own.
+    """
+    widths = np.array([len(b) * 8 for b in bitmaps])
+    for width in np.unique(widths).tolist():
+        own = np.flatnonzero((widths == width) | ((widths == 2 * width) & (percent * sizes <= 100 * width)))
+        own = own[np.argsort(sizes[own], kind="stable")]
+        folded = b"".join(_folded(bitmaps[k], width) for k in own)
+        tree = SignatureTree(sizes[own], np.frombuffer(folded, np.uint64).reshape(len(own), -1), percent)
+        tree.connect(linked and (lambda i, j, own=own: linked(own[i], own[j])))
+        tied = np.flatnonzero(tree.label != np.arange(len(own)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[own[tied]]), pa.array(ids[own[tree.label[tied]]])], ["a", "b"])
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -231,10 +255,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            bitmaps = np.frombuffer(b"".join(group.column("bitmap").to_pylist()), np.uint64).reshape(len(group), -1)
-            tree = SignatureTree(group.column("n").to_numpy(), bitmaps, percent)
-            tree.connect()
-            yield _spanning(group.column("doc_id").to_numpy(), tree.label)
+            yield from _connect(
+                group.column("doc_id").to_numpy(), group.column("n").to_numpy(), group.column("bitmap").to_pylist(), percent
+            )
 
     candidates = _tasks(meetings.join(signatures, "doc_id"), "group", "members").mapInArrow(cluster, "a long, b long")
     clusters = store(connected_components(candidates), "clusters")
@@ -243,12 +266,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             sets = list(ngram_sets(group.column("text"), size))
-            sizes = np.array([len(s) for s in sets])
-            order = np.argsort(sizes, kind="stable")
-            sets, sizes = [sets[k] for k in order], sizes[order]
-            bitmaps = np.frombuffer(b"".join(map(_bitmap, sets)), np.uint64).reshape(len(sets), -1)
-            tree = SignatureTree(sizes, bitmaps, percent)
-
             def linked(i: int, j: int, sets=sets) -> bool:
                 a, b = sets[i], sets[j]
                 if len(a) > len(b):
@@ -257,12 +274,12 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 overlap = int((b[at] == a).sum())
                 return 100 * overlap >= percent * (len(a) + len(b) - overlap)
 
-            tree.connect(linked)
-            yield _spanning(group.column("doc_id").to_numpy()[order], tree.label)
+            sizes = np.array([len(s) for s in sets])
+            yield from _connect(group.column("doc_id").to_numpy(), sizes, list(map(_bitmap, sets)), percent, linked)
 
     members = sized.select(F.col("node").alias("doc_id"), "component", "members")
     compared = _tasks(
-        docs.join(members, "doc_id").withColumn("n", F.length("text")), "component", "members"
+        join_rows(docs, members), "component", "members"
     ).mapInArrow(link, "a long, b long")
     components = connected_components(compared.union(copies.select("doc_id", "first")))
     return described.select("doc_id", F.col("n").alias("n_shingles")).join(

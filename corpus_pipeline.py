@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accrual.config import run_folder
 from accrual.llm import exact_dedup, packing, quality, queries, similarity
+from accrual.llm.common import join_rows, store
 from accrual.llm.tokens import vocabulary
 
 
@@ -23,23 +24,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each text. Documents without an id go."""
-    kept = exact_dedup.find_copies(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the first document of each text, once if its row is repeated. Documents without an id
+    go."""
+    kept = store(exact_dedup.find_copies(docs).where("kept").select("doc_id"), "kept")
+    repeated = store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    first = join_rows(docs, kept, "left_semi")
+    once = join_rows(first, repeated, "left_semi").withColumn("_text", exact_dedup.one_space("text"))
+    return (
+        join_rows(first, repeated, "left_anti").select(docs.columns)
+        .union(once.dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    )
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its 5-word n-grams."""
     groups = similarity.similar_documents(docs, size=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = store(groups.where("doc_id = component_id").select("doc_id"), "kept")
+    return join_rows(docs, first, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until their sources have the words that their weights ask for. A document
     that the mix takes twice comes out twice."""
-    copies = queries.source_mix(docs, share=1.75, most=2).select("doc_id", "copies").where("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    mixed = queries.source_mix(docs, share=1.75, most=2)
+    copies = store(mixed.select("doc_id", "copies").where("copies > 0"), "copies")
+    repeated = join_rows(docs, copies).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(docs.columns)
 
 
