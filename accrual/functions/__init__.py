@@ -1,30 +1 @@
 """Column expressions shared by the operators: parsing, predicates and money types."""
-
-from accrual.functions.money import AMOUNT_TYPE, RATE_TYPE, money_product, to_double
-from accrual.functions.parsing import (
-    parse_amount,
-    parse_day,
-    parse_event_time,
-    utc_date,
-    valid_amount,
-    valid_day,
-    valid_event_time,
-)
-from accrual.functions.predicates import is_known_type, is_outflow, not_nan
-
-__all__ = [
-    "AMOUNT_TYPE",
-    "RATE_TYPE",
-    "money_product",
-    "to_double",
-    "parse_amount",
-    "parse_day",
-    "parse_event_time",
-    "utc_date",
-    "valid_amount",
-    "valid_day",
-    "valid_event_time",
-    "is_known_type",
-    "is_outflow",
-    "not_nan",
-]

@@ -15,22 +15,24 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType
 # decimals is held exactly, and sums stay exact far beyond any wallet balance.
 AMOUNT_TYPE = DecimalType(38, 18)
 
-# Daily rates are fractions below 100 (a rate of 1.0 would double a balance each day).
-RATE_TYPE = DecimalType(20, 18)
-
-# Balance type used inside a product with a rate. Spark keeps a product exact only
-# while integer plus fractional digits fit in 38, so the balance gives up two
-# integer digits: the product is exact to 17 decimals.
+# Spark keeps a product exact only while integer plus fractional digits fit in 38. So the balance
+# gives up two integer digits, and a rate is split into its fraction and its whole part.
 _BALANCE_IN_PRODUCT = DecimalType(34, 16)
+_FRACTION = DecimalType(20, 18)
+_WHOLE = DecimalType(12, 0)
 
 
 def money_product(balance: Column, rate: Column) -> Column:
-    """balance * rate as an exact decimal, widened back to the amount type."""
-    return (balance.cast(_BALANCE_IN_PRODUCT) * rate.cast(RATE_TYPE)).cast(AMOUNT_TYPE)
-
-
-def to_double(col: Column) -> Column:
-    return col.cast(DoubleType())
+    """balance * rate as an exact decimal, widened back to the amount type.
+
+    Exact to 17 decimals, or 9 for the whole part of a rate of 1 or more. A value that doesn't fit is
+    an error.
+    """
+    balance, whole = balance.cast(_BALANCE_IN_PRODUCT), F.floor(rate)
+    fraction = (balance * (rate - whole).cast(_FRACTION)).cast(AMOUNT_TYPE)
+    return F.when(whole == 0, fraction).otherwise(
+        (fraction + (balance * whole.cast(_WHOLE)).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
+    )
 
 
 def doubles_for_output(schema: StructType) -> list[Column]:

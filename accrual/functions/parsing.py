@@ -16,15 +16,15 @@ from accrual.functions.money import AMOUNT_TYPE
 
 # Event times: yyyy-MM-dd HH:mm:ss, T allowed for the space, up to six fraction
 # digits, and an optional zone (Z, +HH:MM or -HH:MM). No zone means UTC.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+EVENT_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Decimal text after trimming: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. NaN, thousands separators and
 # currency codes do not match.
-DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT_PATTERN = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Calendar days written as yyyy-MM-dd.
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DAY_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -49,11 +49,6 @@ def parse_event_time(col: Column | str) -> Column:
     return F.when(s.rlike(EVENT_TIME_PATTERN), zoned.try_cast(TimestampType()))
 
 
-def valid_event_time(col: Column | str) -> Column:
-    """True when event_time is present and parses; never NULL."""
-    return parse_event_time(col).isNotNull()
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
@@ -61,28 +56,33 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def parse_amount(col: Column | str, money_type=AMOUNT_TYPE) -> Column:
-    """Exact decimal value of an amount text, or NULL when it is not decimal text.
+def amount_text(col: Column | str) -> Column:
+    """The amount without surrounding white space when it is decimal text, else NULL. Numeric columns
+    go through their text form, so a double 12.5 reads as 12.5."""
+    s = F.trim(_text(col), F.lit(" \t\n\r\f\v"))
+    return F.when(s.rlike(DECIMAL_TEXT_PATTERN), s)
 
-    Surrounding white space is ignored. Numeric columns are accepted as well and
-    go through their text form, so a double 12.5 reads as 12.5. A value that
-    needs more integer digits than the money type holds (20 for the default)
-    does not fit and counts as invalid; fraction digits beyond its scale round
-    half up.
-    """
-    s = F.trim(_text(col))
-    return F.when(s.rlike(DECIMAL_TEXT_PATTERN), s.try_cast(money_type))
+
+def typed_amount(text: Column, money_type=AMOUNT_TYPE) -> Column:
+    """The value of ``amount_text``, or NULL when the money type can't hold it: it has more integer
+    digits, or fraction digits whose loss shows in a double."""
+    value = text.try_cast(money_type)
+    return F.when(value.cast("double") == text.cast("double"), value)
+
+
+def parse_amount(col: Column | str, money_type=AMOUNT_TYPE) -> Column:
+    """Value of an amount text, NULL when it is not decimal text. A value that the money type can't
+    hold is an error that names it, never a NULL or a rounded value."""
+    text = amount_text(col)
+    error = F.raise_error(F.concat(F.lit("value out of range: "), text)).cast(money_type)
+    return F.when(text.isNotNull(), F.coalesce(typed_amount(text, money_type), error))
 
 
 def valid_amount(col: Column | str) -> Column:
-    return parse_amount(col).isNotNull()
+    return amount_text(col).isNotNull()
 
 
 def parse_day(col: Column | str) -> Column:
     """The date a yyyy-MM-dd text names, or NULL. Date columns pass through."""
     s = _text(col)
     return F.when(s.rlike(DAY_PATTERN), s.try_cast(DateType()))
-
-
-def valid_day(col: Column | str) -> Column:
-    return parse_day(col).isNotNull()

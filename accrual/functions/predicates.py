@@ -19,9 +19,3 @@ def is_outflow(type_col: Column | str = "transaction_type", types: Iterable[str]
 def is_known_type(type_col: Column | str = "transaction_type") -> Column:
     c = F.col(type_col) if isinstance(type_col, str) else type_col
     return F.coalesce(c.isin(*KNOWN_TRANSACTION_TYPES), F.lit(False))
-
-
-def not_nan(col: Column | str) -> Column:
-    """True unless the value is NULL or a floating-point NaN (decimals are never NaN)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & ~F.isnan(c)

@@ -79,7 +79,7 @@ def calendar_totals(
     policy: InterestPolicy = DEFAULT_POLICY,
     calendar_rows: int | None = None,
 ) -> DataFrame:
-    """Per user: total calendar-day interest, without expanding spans into days.
+    """Per user with a payout: total calendar-day interest, without expanding spans into days.
 
     ``rate_days`` is the rate calendar (date, rate) covering every day of every
     span. Its running sum gives the rate total of any span in O(1); the blocked
@@ -112,4 +112,9 @@ def calendar_totals(
         - F.when(F.col("blocked_first"), F.col("_r0")).otherwise(F.lit(0)).cast(AMOUNT_TYPE)
         - F.when(F.col("has_outflow") & second_day_in_span, F.col("_r1")).otherwise(F.lit(0)).cast(AMOUNT_TYPE)
     )
-    return joined.groupBy("user_id").agg(F.sum(money_product(F.col("balance"), rate_sum)).alias("interest"))
+    paying_days = (
+        F.date_diff("span_end", "date") + 1
+        - F.col("blocked_first").cast("int")
+        - (F.col("has_outflow") & second_day_in_span).cast("int")
+    )
+    return joined.where(paying_days > 0).groupBy("user_id").agg(F.sum(money_product(F.col("balance"), rate_sum)).alias("interest"))

@@ -32,33 +32,6 @@ def prior_state(history: DataFrame, day) -> DataFrame:
     )
 
 
-def next_state(prior: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """Carried state after a day: each user's latest of their prior state and that day's row.
-
-    ``prior`` is (user_id, last_date, balance, last_day_outflow); ``day_rows``
-    is day_balances' output. One aggregation by user over users-many rows.
-    """
-    p = prior.select("user_id", "last_date", F.col("balance").cast("double").alias("balance"), "last_day_outflow")
-    d = day_rows.select(
-        "user_id",
-        F.col("date").alias("last_date"),
-        F.col("balance").cast("double").alias("balance"),
-        F.col("has_outflow").alias("last_day_outflow"),
-    )
-    latest = F.max_by(F.struct("last_date", "balance", "last_day_outflow"), "last_date")
-    return (
-        p.unionByName(d)
-        .groupBy("user_id")
-        .agg(latest.alias("_s"))
-        .select(
-            "user_id",
-            F.col("_s.last_date").alias("last_date"),
-            F.col("_s.balance").alias("balance"),
-            F.col("_s.last_day_outflow").alias("last_day_outflow"),
-        )
-    )
-
-
 def day_balances(
     day_events: DataFrame,
     prior: DataFrame,

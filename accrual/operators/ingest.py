@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from accrual.config import OUTFLOW_TYPES
 from accrual.functions.money import AMOUNT_TYPE
-from accrual.functions.parsing import parse_amount, parse_event_time, utc_date
+from accrual.functions.parsing import amount_text, parse_event_time, typed_amount, utc_date, valid_amount
 from accrual.functions.predicates import is_known_type, is_outflow
 from accrual.sources.cdc import CDC_COLUMNS, RAW_COLUMNS, require_columns
 
@@ -30,15 +30,22 @@ def clean_events(raw: DataFrame, money_type=AMOUNT_TYPE, extra_columns: tuple[st
     Replays, UPDATE/DELETE records and unknown or NULL types all stay; text
     columns are copied unchanged. Columns beyond the required ones are dropped
     unless named in ``extra_columns`` (appended after the required columns).
+    An amount that ``money_type`` can't hold is an error naming its record; a
+    double holds every amount.
     """
     require_columns(raw, CDC_COLUMNS + tuple(extra_columns), "change events")
     parsed = raw.where(F.col("user_id").isNotNull()).select(
         "*",
         parse_event_time("event_time").alias("_event_time"),
-        parse_amount("amount", money_type).alias("_amount"),
+        amount_text("amount").alias("_amount"),
     )
+    error = F.concat(
+        F.lit("amount out of range in record "), F.coalesce(F.col("cdc_sequence_num").cast("string"), F.lit("?")),
+        F.lit(": "), F.col("_amount"),
+    )
+    amount = F.coalesce(typed_amount(F.col("_amount"), money_type), F.raise_error(error).cast(money_type))
     passthrough = ["user_id", "account_id", "transaction_type", "cdc_operation", "cdc_sequence_num", "source_system"]
-    values = {"event_time": F.col("_event_time"), "amount": F.col("_amount")}
+    values = {"event_time": F.col("_event_time"), "amount": amount}
     kept = _keep_rows(
         parsed,
         passthrough + list(extra_columns),
@@ -80,7 +87,7 @@ def rejection_reasons() -> Column:
     checks = [
         (parse_event_time("event_time").isNull(), "bad_event_time"),
         (F.col("user_id").isNull(), "missing_user_id"),
-        (parse_amount("amount").isNull(), "bad_amount"),
+        (~valid_amount("amount"), "bad_amount"),
         (~is_known_type("transaction_type"), "bad_transaction_type"),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks])).cast(
@@ -108,7 +115,7 @@ def accepted(raw: DataFrame) -> DataFrame:
     transaction type, so the type test is added to cleaning rather than
     building the reasons array for every row.
     """
-    return clean_events(raw).where(is_known_type("transaction_type"))
+    return clean_events(raw, DoubleType()).where(is_known_type("transaction_type"))
 
 
 def signed_amounts(events: DataFrame, outflow_types=OUTFLOW_TYPES) -> DataFrame:

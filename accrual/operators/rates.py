@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrual.functions.money import AMOUNT_TYPE, RATE_TYPE
+from accrual.functions.money import AMOUNT_TYPE
 from accrual.functions.parsing import parse_amount, parse_day
 
 # Largest rate table broadcast to every task (rows of one date and one decimal).
@@ -72,10 +72,10 @@ def attach_rates(
     ``rates`` is (date, rate) with unique dates; it is broadcast when
     ``rate_rows`` is known to be at most BROADCAST_RATE_ROWS.
     """
-    default = F.lit(default_rate).cast(RATE_TYPE)
+    default = F.lit(default_rate).cast(AMOUNT_TYPE)
     if rates is None:
         return frame.withColumn("rate", default).withColumn("rate_is_default", F.lit(True))
-    side = rates.select(F.col("date").alias("_rate_date"), F.col("rate").cast(RATE_TYPE).alias("_rate"))
+    side = rates.select(F.col("date").alias("_rate_date"), F.col("rate").cast(AMOUNT_TYPE).alias("_rate"))
     if rate_rows is not None and rate_rows <= BROADCAST_RATE_ROWS:
         side = F.broadcast(side)
     joined = frame.join(side, frame[date_col] == side["_rate_date"], "left")

@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from accrual.config import DEFAULT_POLICY, materialize, run_folder
 from accrual.functions.money import doubles_for_output
@@ -102,14 +103,14 @@ def _ledger(spark: SparkSession, data_dir: str, typed: bool = False, with_rates:
 
 def cdc_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events: parsed time and amount, required columns, unusable rows dropped."""
-    return _out(_events(spark, data_dir).select(*CLEAN_COLUMNS))
+    return clean_events(_raw(spark, data_dir), DoubleType()).select(*CLEAN_COLUMNS)
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw records with their reasons; valid ones are written as clean events."""
     raw = _raw(spark, data_dir)
     out = run_folder(spark, "cdc-quarantine")
-    replace_table(accepted(raw), f"{out}/clean_events", "event_date")
+    replace_table(accepted(raw), f"{out}/clean_events", "event_date", rebalance=True)
     replace_table(quarantined(raw), f"{out}/quarantine", None)
     return spark.read.parquet(f"{out}/quarantine")
 
@@ -246,7 +247,7 @@ def interest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     checked_path = f"{store.root}/checked_history"
     replace_table(history_days(snapshots, events, DEFAULT_POLICY), checked_path, None)
     days = spark.read.parquet(checked_path)
-    jobs.write_ledger(jobs.ledger_for_storage(events, payouts(days, table, DEFAULT_POLICY, rows)), store)
+    jobs.write_ledger(ledger(events, payouts(days, table, DEFAULT_POLICY, rows), typed=True), store)
     return store.read_ledger(spark).select(*LEDGER_COLUMNS)
 
 
@@ -496,17 +497,18 @@ def _record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-clean the change records into a table; returns the table once all input is in."""
     root = run_folder(spark, "cdc-stream-ingest")
-    start_clean_ingest(_record_stream(spark, data_dir), f"{root}/clean_events", f"{root}/_checkpoint").awaitTermination()
-    return _out(spark.read.parquet(f"{root}/clean_events").select(*CLEAN_COLUMNS))
+    records = _record_stream(spark, data_dir)
+    start_clean_ingest(records, f"{root}/clean_events", f"{root}/_checkpoint").awaitTermination()
+    schema = clean_events(records, DoubleType()).schema
+    return spark.read.schema(schema).parquet(f"{root}/clean_events").select(*CLEAN_COLUMNS)
 
 
 def cdc_stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-validate the change records; returns the quarantine table once all input is in."""
     root = run_folder(spark, "cdc-stream-quarantine")
-    start_quarantine(
-        _record_stream(spark, data_dir), f"{root}/clean_events", f"{root}/quarantine", f"{root}/_checkpoint"
-    ).awaitTermination()
-    return spark.read.parquet(f"{root}/quarantine").drop(BATCH_COLUMN)
+    records = _record_stream(spark, data_dir)
+    start_quarantine(records, f"{root}/clean_events", f"{root}/quarantine", f"{root}/_checkpoint").awaitTermination()
+    return spark.read.schema(quarantined(records).schema).parquet(f"{root}/quarantine").drop(BATCH_COLUMN)
 
 
 def streaming_wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,7 +516,7 @@ def streaming_wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "streaming-wallet-balances")
     updates = stream_aggs.wallet_balances(_record_stream(spark, data_dir))
     stream_aggs.start_changelog(updates, f"{root}/changelog", f"{root}/_checkpoint").awaitTermination()
-    return _out(stream_aggs.current_rows(spark, f"{root}/changelog", "user_id"))
+    return _out(stream_aggs.current_rows(spark, f"{root}/changelog", "user_id", updates.schema))
 
 
 def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,7 +524,7 @@ def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "streaming-daily-volume")
     updates = stream_aggs.daily_volume(_record_stream(spark, data_dir))
     stream_aggs.start_changelog(updates, f"{root}/changelog", f"{root}/_checkpoint").awaitTermination()
-    return _out(stream_aggs.current_rows(spark, f"{root}/changelog", "event_date"))
+    return _out(stream_aggs.current_rows(spark, f"{root}/changelog", "event_date", updates.schema))
 
 
 def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accrual.config import log
+from accrual.config import log, materialize
 from accrual.operators.rates import clean_rates
 from accrual.sources.rates import read_rates_optional
 
-# How many conflicting dates an error message lists.
-_NAMED_CONFLICTS = 20
-
 
 @dataclass(frozen=True)
 class Rates:
@@ -32,15 +29,12 @@ def load_daily_rates(spark: SparkSession, path: str | None) -> Rates | None:
     raw = read_rates_optional(spark, path)
     if raw is None:
         return None
-    # One row per date at most: kept in memory so that every later use
-    # (each day of a backfill, each branch of a report) skips re-reading and
-    # re-parsing the raw table.
-    cleaned = clean_rates(raw).persist()
+    # One row per date at most: stored once per load, so that every later use (each day of a
+    # backfill, each branch of a report) skips the raw table, and a later load sees a new file.
+    cleaned = materialize(spark, clean_rates(raw))
     stats = cleaned.agg(
         F.count("*").alias("rows"),
-        F.slice(F.sort_array(F.collect_set(F.when(F.col("conflicting"), F.col("date").cast("string")))), 1, _NAMED_CONFLICTS).alias(
-            "conflicts"
-        ),
+        F.sort_array(F.collect_set(F.when(F.col("conflicting"), F.col("date").cast("string")))).alias("conflicts"),
     ).first()
     if stats["conflicts"]:
         raise ValueError("conflicting rates for date(s): " + ", ".join(stats["conflicts"]))

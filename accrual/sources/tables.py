@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,9 +14,7 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", r
     rebalance asks AQE to gather each partition value's rows into a few evenly
     sized tasks before writing, so a frame distributed by another key (user,
     after a window) does not write one small file per task and partition
-    value; AQE splits a value with many rows across tasks. Frames that come
-    straight from a scan of date-ordered input are already clustered by date
-    and are written without that extra shuffle.
+    value; AQE splits a value with many rows across tasks.
     """
     if rebalance and partition_by:
         df = df.hint("rebalance", partition_by)
@@ -24,18 +24,9 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = "date", r
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str = "date") -> None:
-    """Replace only the partitions ``df`` has rows for; other partitions stay.
-
-    Rows are rebalanced by the partition column as in replace_table.
-    """
-    (
-        df.hint("rebalance", partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def replace_day(df: DataFrame, path: str, day: date) -> None:
+    """Replace the partition of one ``date``, also by no rows; other partitions stay."""
+    df.drop("date").hint("rebalance").write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from accrual.operators.ingest import clean_events
 from accrual.streaming.ingest import BATCH_COLUMN, replace_batch
@@ -44,9 +45,15 @@ def start_changelog(updates: DataFrame, changelog: str, checkpoint: str, availab
     return writer.start()
 
 
-def current_rows(spark: SparkSession, changelog: str, key: str) -> DataFrame:
-    """The latest row of every key in a changelog: one aggregation by key."""
-    log = spark.read.parquet(changelog)
+def current_rows(spark: SparkSession, changelog: str, key: str, schema: StructType | None = None) -> DataFrame:
+    """The latest row of every key in a changelog: one aggregation by key.
+
+    ``schema``, that of the rows, is needed where the changelog may be empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())]))
+    log = reader.parquet(changelog)
     values = [c for c in log.columns if c not in (key, BATCH_COLUMN)]
     latest = F.max_by(F.struct(*values), BATCH_COLUMN)
     return log.groupBy(key).agg(latest.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from accrual.operators.daily import prior_state
 from accrual.plans import jobs
 from accrual.plans import queries as q
 from accrual.sources.jdbc import EMBEDDED_DRIVER, Database
@@ -149,11 +150,11 @@ def test_interest_ledger_over_a_supplied_history(spark):
     assert len(rows) == events + 3
 
 
-def test_carried_state_equals_the_state_derived_from_history(spark, rated_dir):
+def test_prior_state_equals_the_state_of_a_full_run(spark, rated_dir):
     store = jobs.LedgerStore(tempfile.mkdtemp(prefix="accrual-state-"))
     jobs.backfill_by_day(spark, f"{rated_dir}/wallet_cdc.parquet", f"{rated_dir}/daily_rates.parquet", store)
     for day in (date(2025, 5, 3), date(2025, 5, 6)):
-        carried = bag(store.read_state(spark, day).collect())
+        carried = bag(prior_state(store.read_history(spark), day + timedelta(days=1)).collect())
         derived = bag(q.wallet_state_as_of(spark, rated_dir, day.isoformat()).collect())
         assert carried == derived
 
@@ -169,3 +170,43 @@ def test_corrections_cover_every_row_from_the_first_late_day(spark, rated_dir):
     )
     assert corrections == full
     assert q.late_event_corrections(spark, rated_dir, cutoff="2025-06-02 00:00:00").count() == 0
+
+
+def _interest_by_key(rows):
+    return {(r.user_id, r.date.day): (r.balance, r.interest_amount) for r in rows}
+
+
+def test_a_day_run_starts_from_a_later_full_run_and_clears_an_emptied_day(spark):
+    early = [fx._row(1, 1, 1, "DEPOSIT", "200"), fx._row(2, 2, 1, "DEPOSIT", "5")]
+    folder = fx.write_tables(spark, tempfile.mkdtemp(prefix="accrual-late-"), events=early)
+    store = jobs.LedgerStore(tempfile.mkdtemp(prefix="accrual-late-"))
+    jobs.backfill_by_day(spark, f"{folder}/wallet_cdc.parquet", None, store)
+    # A deposit of the first day arrives late; a full run takes it in.
+    late = fx.write_tables(spark, tempfile.mkdtemp(prefix="accrual-late-"), events=[*early, fx._row(3, 1, 1, "DEPOSIT", "1000")])
+    jobs.daily_interest_run(spark, f"{late}/wallet_cdc.parquet", None, store)
+    jobs.stage_clean_events(spark, f"{late}/wallet_cdc.parquet", store)
+    jobs.run_day(spark, date(2025, 5, 2), store, None)
+    assert {r.date.day: r.balance for r in store.read_history(spark).collect()} == {1: 1200.0, 2: 1205.0}
+    none = store.read_clean_events(spark).limit(0)
+    jobs.run_day(spark, date(2025, 5, 2), store, None, day_events=none)
+    assert {r.date.day for r in store.read_history(spark).collect()} == {1}
+    assert {r.date.day for r in store.read_ledger(spark).collect()} == {1}
+
+
+def test_backfill_from_a_later_day_and_with_new_input(spark, rated_dir):
+    cdc, rates = f"{rated_dir}/wallet_cdc.parquet", f"{rated_dir}/daily_rates.parquet"
+    store = jobs.LedgerStore(tempfile.mkdtemp(prefix="accrual-bf-"))
+    part = _interest_by_key(jobs.backfill_by_day(spark, cdc, rates, store, first=date(2025, 5, 3)).collect())
+    whole = _interest_by_key(jobs.backfill_by_day(spark, cdc, rates, store).collect())
+    assert part == {k: v for k, v in whole.items() if k[1] >= 3} and len(part) < len(whole)
+    more = fx.write_tables(spark, tempfile.mkdtemp(prefix="accrual-bf-"), events=[fx._row(1, 1, 7, "DEPOSIT", "300")])
+    again = _interest_by_key(jobs.backfill_by_day(spark, f"{more}/wallet_cdc.parquet", None, store).collect())
+    assert again == {(7, 1): (300.0, 0.3)}
+
+
+def test_ledger_files_follow_the_data_and_not_tasks_times_dates(spark):
+    folder, store = tempfile.mkdtemp(prefix="accrual-files-"), tempfile.mkdtemp(prefix="accrual-files-")
+    events = [fx._row(k, 1 + k % 5, k % 7, "DEPOSIT", "1") for k in range(200)]
+    spark.createDataFrame(events, fx.RAW_SCHEMA).repartition(20).write.parquet(f"{folder}/wallet_cdc.parquet")
+    jobs.daily_interest_run(spark, f"{folder}/wallet_cdc.parquet", None, jobs.LedgerStore(store))
+    assert len(spark.read.parquet(f"{store}/transactions").inputFiles()) <= 10
