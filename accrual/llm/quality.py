@@ -146,9 +146,10 @@ class QualityModel:
         """Fit on texts whose lines all take their text's label; half of the weight goes to each
         label, so that rare bad texts count."""
         x, of_line = with_neighbours(lines), np.repeat(good, np.diff(lines.bounds)).astype(float)
-        model = cls(np.zeros(x.shape[1]), np.zeros((2, 2)), blank=float(good.mean()))
-        if not len(x) or good.all() or not good.any():
-            model.scale, model.shift = 0.0, float(np.log((good.mean() + 1e-3) / (1 - good.mean() + 1e-3)))
+        share = float(good.mean()) if len(good) else 0.5
+        model = cls(np.zeros(x.shape[1]), np.zeros((2, 2)), blank=share)
+        if not len(x) or good.all() or not good.any():  # nothing to tell apart
+            model.scale, model.shift = 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3)))
             return model
         later = np.setdiff1d(np.arange(len(x)), lines.bounds)
         seen = np.zeros((2, 2))
@@ -214,8 +215,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     bounds = np.concatenate(([0], np.cumsum([len(x) for x in lengths]))).astype(np.int64)
     width = _CLASSES + 3
     features = np.frombuffer(b"".join(r["features"] for r in rows), "<f8").reshape(-1, width)
-    good = np.array([r["quality"] for r in rows] or [1]) == 1
-    return QualityModel.fit(Lines(features, np.concatenate([np.zeros(0), *lengths]), bounds), good[: len(rows)] if rows else good)
+    good = np.array([r["quality"] for r in rows], dtype=int) == 1
+    return QualityModel.fit(Lines(features, np.concatenate([np.zeros(0), *lengths]), bounds), good)
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Encoded pieces remembered by a worker, and the longest piece worth remembering.
-REMEMBERED = 900_000
+REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
 
 #: White space and the text after it. No pre-token of a byte-level or word-level BPE reaches from
