@@ -43,6 +43,7 @@ from accrual.operators.ingest import (
 from accrual.operators.interest import (
     LEDGER_COLUMNS,
     PAYOUT_COLUMNS,
+    event_entries,
     flag_eligibility,
     history_days,
     ledger,
@@ -130,6 +131,16 @@ def cdc_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Balances ----------------------------------------------------------------------
 
 
+def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many end-of-day balances and users the history holds.
+
+    Only a user's first row has no previous row, so users are counted without a distinct aggregate.
+    """
+    return _days(spark, data_dir).agg(
+        F.count("*").alias("history_rows"), F.count_if(F.col("prev_outflow").isNull()).alias("users")
+    )
+
+
 def wallet_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history, written partitioned by date and read back."""
     store = jobs.LedgerStore(run_folder(spark, "wallet-history"))
@@ -277,8 +288,10 @@ def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Any n ledger rows: a plain LIMIT, which stops reading once n rows are found."""
-    return _out(_ledger(spark, data_dir).limit(n))
+    """Any n ledger rows. Event rows do, and reading stops once n are found; payouts are computed only
+    when there are fewer events."""
+    events = event_entries(_events(spark, data_dir)).select(*LEDGER_COLUMNS).limit(n)
+    return _out(events if events.count() == n else _ledger(spark, data_dir).limit(n))
 
 
 def daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:

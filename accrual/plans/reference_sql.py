@@ -427,12 +427,16 @@ FROM days d JOIN late l ON d.user_id = l.user_id AND d.date >= l.first_day
 LEFT JOIN payouts p ON p.user_id = d.user_id AND p.date = d.date"""
 
 
+HISTORY_SUMMARY = f"SELECT COUNT(*) AS history_rows, COUNT(DISTINCT user_id) AS users FROM ({WALLET_HISTORY})"
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
         "cdc_ingest": CLEAN_EVENTS,
         "cdc_stream_ingest": CLEAN_EVENTS,
         "wallet_history": WALLET_HISTORY,
+        "history_summary": HISTORY_SUMMARY,
         "flat_rate_ledger": FLAT_RATE_LEDGER,
         "daily_interest_run": LEDGER,
         "interest_ledger": INTEREST_LEDGER_OVER_SNAPSHOTS,
