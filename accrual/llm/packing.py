@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.llm.common import store, texts
-from accrual.llm.tokens import encoder
+from accrual.llm.tokens import ENCODED_BYTES, encoder
 from accrual.llm.words import slices
 
 CAPACITY = 4096
@@ -42,9 +42,9 @@ def encode_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int =
         step = 4 * capacity
         for batch in batches:
             column, ids = batch.column("text"), batch.column("doc_id").to_pylist()
-            for first, last in slices(column):
+            for first, last in slices(column, ENCODED_BYTES):
                 rows = []
-                encoded = encode(column.slice(first, last - first).to_pylist())
+                encoded = encode(column.slice(first, last - first))
                 for doc_id, tokens in zip(ids[first:last], encoded, strict=True):
                     tokens += end
                     for k, at in enumerate(range(0, len(tokens), step)):

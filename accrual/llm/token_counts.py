@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrual.llm.common import texts
-from accrual.llm.tokens import counter
+from accrual.llm.tokens import ENCODED_BYTES, counter
 from accrual.llm.words import slices
 
 #: Longer texts don't fit the usual context of 512 tokens.
@@ -30,8 +30,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT) ->
         for batch in batches:
             column = batch.column("text")
             counts: list[int] = []
-            for first, last in slices(column):
-                counts += count(column.slice(first, last - first).to_pylist())
+            for first, last in slices(column, ENCODED_BYTES):
+                counts += count(column.slice(first, last - first))
             sizes = pc.binary_length(column).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), sizes, pa.array(counts, pa.int64())],

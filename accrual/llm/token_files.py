@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accrual.llm.common import texts
-from accrual.llm.tokens import encoder
+from accrual.llm.tokens import ENCODED_BYTES, encoder
 from accrual.llm.words import mix, slices
 
 #: Ids after which a shard ends. A longer document gets a shard of its own.
@@ -142,8 +142,8 @@ def write_token_files(
 
         for batch in batches:
             column, ids = batch.column("text"), batch.column("doc_id").to_pylist()
-            for first, last in slices(column):
-                encoded = encode(column.slice(first, last - first).to_pylist())
+            for first, last in slices(column, ENCODED_BYTES):
+                encoded = encode(column.slice(first, last - first))
                 for doc_id, tokens in zip(ids[first:last], encoded, strict=True):
                     data = np.frombuffer(tokens + end, dtype="<u4").astype(kind).tobytes()
                     if keys and keys[-1] == doc_id:

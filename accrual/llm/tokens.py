@@ -4,23 +4,25 @@ library."""
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Encoded pieces remembered by a worker, and the longest piece worth remembering.
+from accrual.llm.words import is_space, text_bytes
+
+#: Encoded pieces remembered by a worker, and the longest piece worth remembering, in bytes.
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
+#: Bytes of text worth encoding at once: the more, the fewer pieces are looked up again.
+ENCODED_BYTES = 4 << 20
 
-#: White space and the text after it. No pre-token of a byte-level or word-level BPE reaches from
-#: text into following white space, so these are the places where a text can be cut safely.
-_PIECE = re.compile(r"[ \t\n\r\v\f]*[^ \t\n\r\v\f]+|[ \t\n\r\v\f]+")
-#: Other characters that some libraries count as white space; texts with them are not cut.
-_UNUSUAL_SPACE = re.compile(
+#: Characters besides the ASCII ones that some libraries count as white space; texts with them are
+#: not cut.
+_UNUSUAL_SPACE = (
     "[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]"
 )
 
@@ -30,6 +32,25 @@ def vocabulary(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def cut(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' pieces, and the number of each text's first piece (with a last end).
+
+    A piece is white space and the text after it. No pre-token of a byte-level or word-level BPE
+    reaches from text into following white space, so these are the places where a text can be cut
+    safely.
+    """
+    data, offsets = text_bytes(column)
+    space = is_space(data)
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[1:-1] = space[1:] & ~space[:-1]
+    for row in np.flatnonzero(pc.match_substring_regex(column, _UNUSUAL_SPACE).to_numpy(zero_copy_only=False)):
+        starts[offsets[row] : offsets[row + 1]] = False
+    starts[offsets] = True
+    at = np.flatnonzero(starts)
+    buffers = [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, buffers), np.searchsorted(at, offsets)
+
+
 class _Pieces:
     """Encodes texts piece by piece and remembers the result of frequent pieces.
 
@@ -42,50 +63,53 @@ class _Pieces:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict = {}
 
-    def result(self, encoding):
+    def results(self, encodings: list) -> list:
         raise NotImplementedError
 
-    def total(self, results):
+    def totals(self, results: list, pieces: np.ndarray, bounds: np.ndarray) -> list:
         raise NotImplementedError
 
-    def __call__(self, texts: Sequence[str | None]) -> list:
-        """What ``total`` makes of each text's pieces. Null counts as empty."""
-        pieces = [
-            [] if not t
-            else [t] if not t.isascii() and _UNUSUAL_SPACE.search(t)
-            else _PIECE.findall(t)
-            for t in texts
-        ]
+    def __call__(self, texts: pa.Array) -> list:
+        """What ``totals`` makes of each text's pieces. Null counts as empty."""
+        pieces, bounds = cut(texts.fill_null(""))
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, map(self.result, encoded), strict=True))
-        totals = [self.total(map(self.known.__getitem__, p)) for p in pieces]
-        for piece in new:
-            if len(piece) > LONGEST_REMEMBERED:
-                del self.known[piece]
-        return totals
+        results = list(map(self.known.get, distinct))
+        new = [k for k, r in enumerate(results) if r is None]
+        encoded = self.tokenizer.encode_batch_fast([distinct[k].decode() for k in new], add_special_tokens=False)
+        for k, result in zip(new, self.results(encoded), strict=True):
+            results[k] = result
+            if len(distinct[k]) <= LONGEST_REMEMBERED:
+                self.known[distinct[k]] = result
+        return self.totals(results, coded.indices.to_numpy(), bounds)
 
 
 class Counter(_Pieces):
     """The number of ids of each text."""
 
-    def result(self, encoding) -> int:
-        return len(encoding)
+    def results(self, encodings: list) -> list[int]:
+        return list(map(len, encodings))
 
-    def total(self, results) -> int:
-        return sum(results)
+    def totals(self, results: list, pieces: np.ndarray, bounds: np.ndarray) -> list[int]:
+        before = np.concatenate(([0], np.cumsum(np.array(results, dtype=np.int64)[pieces])))
+        return np.diff(before[bounds]).tolist()
 
 
 class Encoder(_Pieces):
     """The ids of each text as little-endian unsigned 32-bit integers."""
 
-    def result(self, encoding) -> bytes:
-        return np.array(encoding.ids, dtype="<u4").tobytes()
+    def results(self, encodings: list) -> list[bytes]:
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encodings), dtype="<u4").tobytes()
+        ends = list(accumulate((4 * len(e) for e in encodings), initial=0))
+        return [ids[a:b] for a, b in pairwise(ends)]
 
-    def total(self, results) -> bytes:
-        return b"".join(results)
+    def totals(self, results: list, pieces: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        joined = pa.array(results, pa.large_binary()).take(pa.array(pieces))
+        data, offsets = text_bytes(joined)
+        edges = offsets[bounds]
+        return [data[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
 @lru_cache(maxsize=2)

@@ -36,6 +36,11 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes lie between words."""
+    return _SPACE[data]
+
+
 class _Powers:
     """Powers of an odd number modulo 2**64 and of its inverse, grown on demand."""
 
@@ -78,7 +83,8 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
-    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    large = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
+    kind = np.int64 if large else np.int32
     raw = np.frombuffer(column.buffers()[1], dtype=kind)
     return raw[column.offset : column.offset + len(column) + 1].astype(np.int64)
 
@@ -102,7 +108,7 @@ class Words:
         self.data, self.offsets = text_bytes(column)
         n = len(self.data)
         space = np.ones(n + 1, dtype=bool)
-        space[:n] = _SPACE[self.data]
+        space[:n] = is_space(self.data)
         edge = np.zeros(n + 1, dtype=bool)
         edge[self.offsets] = True
         before = np.ones(n + 1, dtype=bool)

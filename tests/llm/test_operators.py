@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,11 +64,11 @@ def _ids(texts, name, end):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
-    odd = ["a\x1cb  c <|endoftext|> d", "  x", "x  ", "a    b", "don't\n\n\nfoo 12 ..! \t\t", "", None, "Σ ΑΣ", "\r\n\r\n a", "e ́"]
+    odd = ["a\x1cb  c <|endoftext|> d", "  x", "x  ", "a    b", "don't\n\n\nfoo 12 ..! \t\t", "", None, "Σ ΑΣ", "\r\n\r\n a", "e ́", "a\xa0 b", "\u3000 c \u2003d", " ", "é" * 70]
     whole = Tokenizer.from_file(vocabulary(name))
     want = [whole.encode(t or "", add_special_tokens=False).ids for t in odd]
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(vocabulary(name))(odd)] == want
-    assert counter(vocabulary(name))(odd) == list(map(len, want))
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(vocabulary(name))(pa.array(odd))] == want
+    assert counter(vocabulary(name))(pa.array(odd)) == list(map(len, want))
 
 
 def test_token_counts(docs, nothing, texts):
