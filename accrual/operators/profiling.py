@@ -67,8 +67,13 @@ def value_counts(raw: DataFrame, column: str, dropna: bool = True) -> DataFrame:
 
 
 def head(raw: DataFrame, n: int = 5, order_by: str = "cdc_sequence_num") -> DataFrame:
-    """The first n stored rows by ``order_by``; a per-partition top-n, merged once."""
-    return raw.orderBy(order_by).limit(n)
+    """The first n stored rows by ``order_by``, NULLs first.
+
+    The n-th lowest value is found from that column alone, so that whole rows are read only up to it.
+    """
+    key = F.col(order_by)
+    highest = raw.select(key).orderBy(key).limit(n).agg(F.max(key)).first()[0]
+    return raw.where(key.isNull() | (key <= F.lit(highest))).orderBy(key).limit(n)
 
 
 def _event_day(raw: DataFrame) -> DataFrame:
@@ -92,11 +97,12 @@ def source_daily_volume(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_records(raw: DataFrame) -> DataFrame:
+def duplicate_records(raw: DataFrame, key: str = "cdc_sequence_num") -> DataFrame:
     """Groups of records equal in every column (NULL matching NULL) with 2+ copies.
 
-    One aggregation keyed by the whole row; map-side combine collapses copies
-    that land in the same input split before the shuffle.
+    Copies share ``key``, so it is counted first, on its own; whole rows are
+    compared only where a value repeats.
     """
-    cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    repeated = raw.groupBy(F.col(key).alias("_key")).count().where(F.col("count") > 1)
+    candidates = raw.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    return candidates.groupBy(*raw.columns).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)

@@ -62,32 +62,40 @@ def monthly_user_interest(paid: DataFrame) -> DataFrame:
     )
 
 
-def ledger_totals(typed_ledger: DataFrame) -> DataFrame:
-    """One row: ledger rows and total, split into event (principal) and interest rows."""
-    is_event = F.col("entry_type") == "event"
-    amount = F.col("interest_amount")
-    return typed_ledger.agg(
-        F.count("*").alias("ledger_rows"),
-        F.coalesce(F.sum(amount), _zero()).alias("ledger_total"),
-        F.count_if(is_event).alias("event_rows"),
-        F.coalesce(F.sum(F.when(is_event, amount)), _zero()).alias("principal_total"),
-        F.count_if(~is_event).alias("payout_rows"),
-        F.coalesce(F.sum(F.when(~is_event, amount)), _zero()).alias("interest_total"),
-    )
+def _ledger_figures() -> dict:
+    return {
+        "event_rows": F.coalesce(F.sum("events"), F.lit(0)),
+        "event_amount": F.coalesce(F.sum("net_change"), _zero()),
+        "payout_rows": F.count_if("eligible"),
+        "interest_paid": F.coalesce(F.sum("interest"), _zero()),
+    }
+
 
+def ledger_totals(rated_days: DataFrame) -> DataFrame:
+    """One row: ledger rows and total, split into event (principal) and interest rows.
 
-def daily_ledger_totals(typed_ledger: DataFrame) -> DataFrame:
-    """Per ledger date: event rows and amount, payout rows and interest; 0 for an empty side."""
-    is_event = F.col("entry_type") == "event"
-    amount = F.col("interest_amount")
-    return typed_ledger.groupBy("date").agg(
-        F.count_if(is_event).alias("event_rows"),
-        F.coalesce(F.sum(F.when(is_event, amount)), _zero()).alias("event_amount"),
-        F.count_if(~is_event).alias("payout_rows"),
-        F.coalesce(F.sum(F.when(~is_event, amount)), _zero()).alias("interest_paid"),
+    ``rated_days`` is accrual.operators.interest.with_interest over balance
+    days. They hold each day's event count and sum, so events are read once.
+    """
+    sums = rated_days.agg(*[c.alias(n) for n, c in _ledger_figures().items()])
+    return sums.select(
+        (F.col("event_rows") + F.col("payout_rows")).alias("ledger_rows"),
+        (F.col("event_amount") + F.col("interest_paid")).alias("ledger_total"),
+        "event_rows",
+        F.col("event_amount").alias("principal_total"),
+        "payout_rows",
+        F.col("interest_paid").alias("interest_total"),
     )
 
 
+def daily_ledger_totals(rated_days: DataFrame) -> DataFrame:
+    """Per ledger date: event rows and amount, payout rows and interest; 0 for an empty side.
+
+    ``rated_days`` as for ledger_totals.
+    """
+    return rated_days.groupBy("date").agg(*[c.alias(n) for n, c in _ledger_figures().items()])
+
+
 def interest_withheld(rated_days: DataFrame) -> DataFrame:
     """Per user and month: interest not paid because the previous history row had an outflow.
 
@@ -188,20 +196,24 @@ def late_arrivals(events_with_landing: DataFrame, cutoff="2025-05-20 00:00:00")
 def wallet_state_as_of(events: DataFrame, as_of="2025-05-31", outflow_types=OUTFLOW_TYPES) -> DataFrame:
     """Each user's carried state at the end of ``as_of``: last active day, balance, outflow that day.
 
-    One aggregation by user with map-side combine: the balance is the sum of
-    amounts up to the day, and max(struct(event_date, is_outflow)) yields the
-    last day together with whether any event of that day was an outflow.
+    One hash aggregation by user with map-side combine: the balance is the sum
+    of amounts up to the day, and the last day had an outflow if it is also the
+    last day with one.
     """
     day = F.lit(as_of).cast("date") if isinstance(as_of, str) else F.lit(as_of)
-    upto = events.where(F.col("event_date") <= day)
-    last = F.max(F.struct(F.col("event_date").alias("day"), is_outflow("transaction_type", outflow_types).alias("outflow")))
+    outflow_day = F.when(is_outflow("transaction_type", outflow_types), F.col("event_date"))
     return (
-        upto.groupBy("user_id")
-        .agg(last.alias("_last"), F.sum("amount").alias("balance"))
+        events.where(F.col("event_date") <= day)
+        .groupBy("user_id")
+        .agg(
+            F.max("event_date").alias("last_date"),
+            F.sum("amount").alias("balance"),
+            F.max(outflow_day).alias("_last_outflow"),
+        )
         .select(
             "user_id",
-            F.col("_last.day").alias("last_date"),
+            "last_date",
             "balance",
-            F.col("_last.outflow").alias("last_day_outflow"),
+            F.col("last_date").eqNullSafe(F.col("_last_outflow")).alias("last_day_outflow"),
         )
     )

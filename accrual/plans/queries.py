@@ -57,7 +57,7 @@ from accrual.sources.cdc import read_cdc
 from accrual.sources.jdbc import Database
 from accrual.sources.tables import replace_table
 from accrual.streaming import aggregates as stream_aggs
-from accrual.streaming.changes import delivered, start_change_delivery
+from accrual.streaming.changes import start_change_delivery
 from accrual.streaming.ingest import BATCH_COLUMN, start_clean_ingest, start_quarantine
 from accrual.streaming.sources import change_record_stream
 
@@ -269,18 +269,19 @@ def daily_interest_run(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, CDC_TABLE),
         table_path(data_dir, RATES_TABLE),
         store,
-        Database.from_env(),
+        Database.from_env(spark),
         DEFAULT_POLICY,
     )
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full recompute without publishing, then publish and report row counts."""
+    db = Database.from_env(spark)
     store = jobs.LedgerStore(run_folder(spark, "publish-tables"))
     jobs.daily_interest_run(
         spark, table_path(data_dir, CDC_TABLE), table_path(data_dir, RATES_TABLE), store, None, DEFAULT_POLICY
     )
-    return jobs.publish_tables(spark, store, Database.from_env())
+    return jobs.publish_tables(spark, store, db)
 
 
 def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,11 +296,11 @@ def ledger_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 
 def daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _out(reports.daily_ledger_totals(_ledger(spark, data_dir, typed=True)))
+    return _out(reports.daily_ledger_totals(_rated_days(spark, data_dir)))
 
 
 def ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _out(reports.ledger_totals(_ledger(spark, data_dir, typed=True)))
+    return _out(reports.ledger_totals(_rated_days(spark, data_dir)))
 
 
 def monthly_user_interest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,8 +476,8 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes between the last export (the snapshot table) and a fresh history."""
     old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))
     new = wallet_history(_events(spark, data_dir))
-    root = run_folder(spark, "incremental-export")
-    return jobs.export_history_changes(spark, old, new, root, Database.from_env())
+    root, export_id = run_folder(spark, "incremental-export").rsplit("/", 1)
+    return jobs.export_history_changes(spark, old, new, root, export_id, Database.from_env(spark))
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -546,13 +547,13 @@ def change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The export writes its change rows as files; a stream picks them up and
     appends them to the database. Returns the rows the database holds.
     """
+    db = Database.from_env(spark)
     root = run_folder(spark, "change-stream")
     old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))
     new = wallet_history(_events(spark, data_dir))
     replace_table(history_changes(old, new), f"{root}/landing/export-0", None)
     schema = spark.read.parquet(f"{root}/landing/export-0").schema
     changes = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/landing")
-    db = Database.from_env()
     table = "history_changes_" + os.path.basename(root).replace("-", "_")
     start_change_delivery(changes, db, table, f"{root}/_checkpoint").awaitTermination()
-    return delivered(db.read(spark, table))
+    return db.read_by_day(spark, table).drop(BATCH_COLUMN)

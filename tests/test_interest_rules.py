@@ -5,6 +5,8 @@ from datetime import date
 
 import pytest
 
+from accrual.operators.balances import wallet_history
+from accrual.operators.interest import history_days, ledger, payouts
 from accrual.plans import queries as q
 from tests import fixtures as fx
 
@@ -207,3 +209,16 @@ def test_value_counts_and_table_counts(spark, flat_dir):
     assert sum(everything.values()) == 22
     counts = {r.table_name: r.rows for r in table_row_counts({"raw": raw, "clean": q.cdc_ingest(spark, flat_dir)}).collect()}
     assert counts == {"raw": 22, "clean": 16}
+
+
+def test_history_of_events_with_text_dates_and_no_type(spark):
+    events = spark.createDataFrame([(4, "2025-05-03", 80.0), (4, "2025-05-04", 45.5), (4, "2025-05-04", -5.5)], "user_id long, event_date string, amount double")
+    rows = wallet_history(events).orderBy("date").collect()
+    assert [tuple(r) for r in rows] == [(4, date(2025, 5, 3), 80.0), (4, date(2025, 5, 4), 120.0)]
+
+
+def test_interest_on_a_supplied_history_with_text_dates(spark):
+    history = spark.createDataFrame([(4, "2025-05-03", 300.0), (4, "2025-05-04", 300.0)], "user_id long, date string, balance double")
+    events = spark.createDataFrame([(4, "2025-05-03", 300.0, "DEPOSIT")], "user_id long, event_date string, amount double, transaction_type string")
+    rows = ledger(events, payouts(history_days(history, events), None), typed=True).collect()
+    assert sorted((r.entry_type, float(r.interest_amount)) for r in rows) == [("event", 300.0), ("interest", 0.3), ("interest", 0.3)]

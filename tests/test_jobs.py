@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pytest
 
@@ -210,3 +211,46 @@ def test_ledger_files_follow_the_data_and_not_tasks_times_dates(spark):
     spark.createDataFrame(events, fx.RAW_SCHEMA).repartition(20).write.parquet(f"{folder}/wallet_cdc.parquet")
     jobs.daily_interest_run(spark, f"{folder}/wallet_cdc.parquet", None, jobs.LedgerStore(store))
     assert len(spark.read.parquet(f"{store}/transactions").inputFiles()) <= 10
+
+
+def test_repeating_an_export_changes_nothing(spark):
+    old = spark.createDataFrame([(1, date(2025, 5, 1), 5.0), (2, date(2025, 5, 1), float("nan"))], fx.SNAPSHOT_SCHEMA)
+    new = spark.createDataFrame([(1, date(2025, 5, 1), 7.0), (3, date(2025, 5, 2), None)], fx.SNAPSHOT_SCHEMA)
+    root, db = tempfile.mkdtemp(prefix="accrual-export-"), _db()
+    for export_id in ("a", "a", "b"):
+        rows = jobs.export_history_changes(spark, old, new, root, export_id, db, "changes").collect()
+        assert {(r.user_id, r.change) for r in rows} == {(1, "update"), (2, "delete"), (3, "insert")}
+    held = db.read_by_day(spark, "changes").collect()
+    assert sorted((r.export_id, r.user_id) for r in held) == [(e, u) for e in "ab" for u in (1, 2, 3)]
+
+
+def test_interrupted_deliveries_add_only_missing_rows(spark):
+    db = _db()
+    rows = spark.createDataFrame([(1, 1.5), (1, 1.5), (2, None), (3, float("nan"))], "k long, v double")
+    db.append_once(rows.where("k = 1").limit(1), "t", "batch", 7)
+    for _ in range(2):
+        db.append_once(rows, "t", "batch", 7)
+    assert sorted(r.k for r in db.read(spark, "t").collect()) == [1, 1, 2, 3]
+
+
+def test_a_cluster_needs_a_named_database(spark, monkeypatch):
+    monkeypatch.delenv("ACCRUAL_DB_URL", raising=False)
+    assert Database.from_env(spark).url.startswith("jdbc:derby:memory:")
+    for master in ("yarn", "local-cluster[2,1,1024]", "k8s://host"):
+        with pytest.raises(RuntimeError, match="ACCRUAL_DB_URL"):
+            Database.from_env(SimpleNamespace(sparkContext=SimpleNamespace(master=master)))
+
+
+def test_stored_tables_answer_sql(spark, rated_dir):
+    store = jobs.LedgerStore(tempfile.mkdtemp(prefix="accrual-sql-"))
+    jobs.daily_interest_run(spark, f"{rated_dir}/wallet_cdc.parquet", f"{rated_dir}/daily_rates.parquet", store)
+    store.create_views(spark)
+    high = spark.sql("SELECT * FROM transactions WHERE interest_amount > 100")
+    assert bag(high.collect()) == bag(q.high_value_transactions(spark, rated_dir).collect())
+    stable = spark.sql("""
+        SELECT user_id, date, balance FROM wallet_history a WHERE balance > 100 AND NOT EXISTS (
+            SELECT 1 FROM wallet_history b WHERE b.user_id = a.user_id AND b.date > a.date
+            AND b.date <= a.date + INTERVAL '24' HOUR AND b.balance <> a.balance)""")
+    expected = q.stable_balances_query(spark, rated_dir).select("user_id", "date", "balance")
+    assert bag(stable.collect()) == bag(expected.collect())
+    assert spark.sql("SELECT user_id, date, interest_amount FROM transactions LIMIT 10").count() == 10

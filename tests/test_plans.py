@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from accrual.operators import profiling
 from accrual.plans import queries as q
 from tests import fixtures as fx
 
@@ -51,3 +52,28 @@ def test_balance_plan_reads_only_needed_columns_and_shuffles_twice(spark, folder
     exchanges = [line for line in plan.splitlines() if line.startswith("(") and ") Exchange" in line]
     assert len(exchanges) == 2
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+def test_carried_state_uses_hash_aggregation(spark, folder):
+    assert "SortAggregate" not in _plan(q.wallet_state_as_of(spark, folder))
+
+
+@pytest.mark.parametrize("query", [q.ledger_totals, q.daily_ledger_totals], ids=lambda f: f.__name__)
+def test_ledger_totals_read_the_feed_once(spark, folder, query):
+    scans = [line for line in _plan(query(spark, folder)).splitlines() if line.startswith("ReadSchema")]
+    assert sum("transaction_type" in s or "amount" in s for s in scans) == 1
+
+
+def test_copies_are_found_by_sequence_number_first(spark, folder):
+    scans = [line for line in _plan(q.duplicate_events(spark, folder)).splitlines() if line.startswith("ReadSchema")]
+    assert any("memo" not in s for s in scans)
+
+
+def test_copies_and_first_rows_with_null_and_shared_sequence_numbers(spark):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (1, "c"), (1, "d"), (2, None), (2, None), (2, None), (3, "e")]
+    raw = spark.createDataFrame(rows, "cdc_sequence_num long, memo string")
+    found = {tuple(r) for r in profiling.duplicate_records(raw).collect()}
+    assert found == {(None, "a", 2), (2, None, 3)}
+    assert [r[0] for r in profiling.head(raw, 5).collect()] == [None, None, None, 1, 1]
+    assert [r[0] for r in profiling.head(raw, 2).collect()] == [None, None]
+    assert profiling.head(raw.limit(0), 5).collect() == []
