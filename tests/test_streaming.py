@@ -77,3 +77,16 @@ def test_stream_queries_over_a_table_folder_match_batch(spark):
     assert bag(q.cdc_stream_quarantine(spark, folder).collect()) == bag(q.cdc_quarantine(spark, folder).collect())
     daily = {r.event_date.day: (r.events, r.amount_total) for r in q.streaming_daily_volume(spark, folder).collect()}
     assert daily[1] == (8, 1030.0)
+
+
+def test_stream_files_follow_the_data_and_not_tasks_times_dates(spark):
+    root = tempfile.mkdtemp(prefix="accrual-stream-files-")
+    fx.write_tables(spark, f"{root}/one")
+    records = spark.read.parquet(f"{root}/one/wallet_cdc.parquet")
+    for k in range(12):
+        records.write.parquet(f"{root}/feed/{k}")
+    stream = change_record_stream(spark, f"{root}/feed/*", _schema(spark))
+    _run(start_clean_ingest(stream, f"{root}/clean", f"{root}/checkpoint"))
+    stored = spark.read.parquet(f"{root}/clean")
+    assert stored.count() == 12 * 16
+    assert len(stored.inputFiles()) == stored.select("event_date").distinct().count()
