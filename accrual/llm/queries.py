@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables, with the settings of a production run.
 
-Each query takes a session and a folder that holds ``documents.parquet``, ``embeddings.parquet`` and
-``labels.parquet``.
+Each query takes a session and a folder that holds ``documents.parquet``, ``embeddings.parquet``,
+``labels.parquet`` and ``pages.parquet``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from accrual.llm import (
     language,
     mixing,
     packing,
+    pages,
     passages,
     quality,
     similarity,
@@ -116,3 +117,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier documents."""
     return passages.remove_repeats(_table(spark, folder, "documents")).drop("removed")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return pages.extract_pages(_table(spark, folder, "pages"))
