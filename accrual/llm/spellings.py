@@ -11,11 +11,10 @@ the edit is made in its latter half, where few words share the beginning.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accrual.config import run_folder
 from accrual.llm.common import store
 
 #: Letters of a word.
@@ -73,7 +72,7 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
     span = entries.agg(F.min("half"), F.max("size")).first()
     if span[0] is None:
         return words.select(F.col("word").alias("a"), F.col("word").alias("b")).limit(0)
-    reached, found = None, []
+    walked, reached = run_folder(words.sparkSession, "walked"), None
     for level in range(span[0], span[1] + 1):
         below = nodes.where(F.col("depth") == level + 1).drop("depth")
         open_ = entries.where((F.col("half") <= level) & (F.col("size") > level))
@@ -82,10 +81,11 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
         states = open_.where(own != _letter("entry", F.lit(level + 1))).select(
             "entry", "size", F.lit(level + 1).alias("read"), start.alias("at")
         )
+        # A word whose last letter is left out is already at its neighbour.
+        words_here = nodes.where((F.col("depth") == level) & F.col("ends")).select(F.col("node").alias("at"))
+        ended = states.where("read = size").join(words_here, "at", "left_semi").select("entry", "size", "read", F.col("at").alias("node"))
         if reached is not None:
-            states = states.union(reached.where("read < size").select("entry", "size", "read", "node"))
-        # A word that ends with the letter left out is already at its neighbour.
-        ended = states.where("read = size").select("entry", F.col("at").alias("node"))
+            states = states.union(reached.select("entry", "size", "read", "node"))
         advanced = (
             states.where("read < size").withColumn("node", F.concat("at", _letter("entry", F.col("read")))).drop("at")
             .join(below, "node").select("entry", "size", (F.col("read") + 1).alias("read"), "node", "mask", "ends")
@@ -97,15 +97,16 @@ def _trie_pairs(words: DataFrame) -> DataFrame:
             .where(_letter("node", F.lit(level)) > own)
             .select("entry", "size", F.lit(level + 1).alias("read"), "node", "mask", "ends")
         )
-        found.append(ended.join(nodes.where((F.col("depth") == level) & F.col("ends")).select("node"), "node").select("entry", "node"))
-        reached = store(advanced.union(replaced).where(_leads_on("read")).drop("mask", "ends"), f"level-{level}")
-        found.append(reached.where("read = size").select("entry", "node"))
+        step = advanced.union(replaced).where(_leads_on("read")).drop("mask", "ends").union(ended)
+        step.write.parquet(f"{walked}/level={level}")
+        reached = words.sparkSession.read.schema(step.schema).parquet(f"{walked}/level={level}")
+    pairs = words.sparkSession.read.schema(step.schema).parquet(walked).where("read = size")
 
     def word(entry: str) -> Column:
         letters = F.substring(entry, F.lit(2), F.length(entry))
         return F.when(F.col(entry).startswith("<"), F.reverse(letters)).otherwise(letters)
 
-    return reduce(DataFrame.union, found).select(word("entry").alias("a"), word("node").alias("b"))
+    return pairs.select(word("entry").alias("a"), word("node").alias("b"))
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
