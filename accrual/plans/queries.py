@@ -19,9 +19,12 @@ from pyspark.sql.types import DoubleType
 
 from accrual.config import DEFAULT_POLICY, materialize, run_folder
 from accrual.functions.money import doubles_for_output
-from accrual.operators import approx, calendar, profiling, quality, reports
+from accrual.functions.parsing import parse_event_time
+from accrual.operators import approx, calendar, hindsight, profiling, quality, reports, statements
+from accrual.operators.accounts import split_interest
 from accrual.operators.balances import (
     HISTORY_COLUMNS,
+    account_days,
     balance_days,
     negative_balances,
     stable_balances,
@@ -50,9 +53,12 @@ from accrual.operators.interest import (
     payouts,
     with_interest,
 )
+from accrual.operators.liabilities import daily_liabilities
 from accrual.operators.rates import rate_calendar, rate_problems
 from accrual.plans import jobs
+from accrual.plans.examples import count_examples
 from accrual.plans.rates import load_daily_rates, rate_args
+from accrual.plans.sync import export_ledger_changes
 from accrual.sources.cdc import read_cdc
 from accrual.sources.jdbc import Database
 from accrual.sources.tables import replace_table
@@ -198,6 +204,18 @@ def late_event_corrections(spark: SparkSession, data_dir: str, cutoff: str = "20
     )
 
 
+def transaction_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet movement in time order with the balance right after it."""
+    events = _events(spark, data_dir)
+    busy = statements.busy_wallets(materialize(spark, statements.wallet_spans(events)))
+    return _out(statements.transaction_statement(events, busy))
+
+
+def daily_wallet_liabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all wallets together are owed at the end of each calendar day, idle ones included."""
+    return _out(daily_liabilities(_days(spark, data_dir)))
+
+
 def approx_balance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(approx.approx_balance_distribution(wallet_history(_events(spark, data_dir)), DEFAULT_POLICY.threshold))
 
@@ -284,6 +302,14 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_tables(spark, store, db)
 
 
+def sql_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example questions answered by SQL text over the stored tables, with their numbers of rows."""
+    store = jobs.LedgerStore(run_folder(spark, "sql-examples"))
+    jobs.daily_interest_run(spark, table_path(data_dir, CDC_TABLE), table_path(data_dir, RATES_TABLE), store)
+    store.create_views(spark)
+    return count_examples(spark)
+
+
 def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(_ledger(spark, data_dir).where(F.col("interest_amount") > F.lit(100)))
 
@@ -335,6 +361,18 @@ def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(account_statement_op(_events(spark, data_dir)))
 
 
+def account_interest_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interest payout shared out to the wallet's accounts by that day's balances."""
+    return _out(split_interest(_payouts(spark, data_dir), account_days(_events(spark, data_dir))))
+
+
+def nightly_run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: what the 23:59 run missed, paid and should have paid, and how many users need a correction."""
+    events = clean_events(_raw(spark, data_dir), extra_columns=("ingested_at",))
+    table, rows = _rates(spark, data_dir)
+    return _out(hindsight.nightly_accuracy(events, table, DEFAULT_POLICY, rows))
+
+
 def wallet_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(reports.wallet_activity_summary(_rated_days(spark, data_dir)))
 
@@ -480,6 +518,24 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_history_changes(spark, old, new, root, export_id, Database.from_env(spark))
 
 
+def ledger_changes(spark: SparkSession, data_dir: str, cutoff: str = "2025-05-20 00:00:00") -> DataFrame:
+    """Ledger rows that records landed from ``cutoff`` on add or remove, sent to the database.
+
+    The last export is the ledger over the records landed before ``cutoff``, an instant in UTC.
+    """
+    events = clean_events(_raw(spark, data_dir), extra_columns=("ingested_at",))
+    table, rows = _rates(spark, data_dir)
+
+    def entries(rows_in: DataFrame) -> DataFrame:
+        return ledger(rows_in, payouts(balance_days(rows_in), table, DEFAULT_POLICY, rows))
+
+    root, export_id = run_folder(spark, "ledger-export").rsplit("/", 1)
+    before = events.where(F.col("ingested_at") < parse_event_time(F.lit(cutoff)))
+    replace_table(_out(entries(before)), f"{root}/{export_id}/last", None)
+    last = spark.read.parquet(f"{root}/{export_id}/last")
+    return export_ledger_changes(spark, last, entries(events), root, export_id, Database.from_env(spark))
+
+
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: keys and balances where the published snapshots and a recomputed history agree or differ."""
     old = spark.read.parquet(table_path(data_dir, SNAPSHOT_TABLE))

@@ -429,6 +429,77 @@ LEFT JOIN payouts p ON p.user_id = d.user_id AND p.date = d.date"""
 
 HISTORY_SUMMARY = f"SELECT COUNT(*) AS history_rows, COUNT(DISTINCT user_id) AS users FROM ({WALLET_HISTORY})"
 
+TRANSACTION_STATEMENT = CLEAN_EVENTS_CTE + r"""
+SELECT user_id, ROW_NUMBER() OVER upto AS line, event_time, account_id, transaction_type, CAST(amount AS DOUBLE) AS amount,
+       cdc_sequence_num, CAST(SUM(amount) OVER upto AS DOUBLE) AS balance
+FROM clean
+WINDOW upto AS (PARTITION BY user_id ORDER BY event_time, cdc_sequence_num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+DAILY_WALLET_LIABILITIES = CLEAN_EVENTS_CTE + BALANCE_DAYS_CTE + r"""
+, dates AS (
+  SELECT CAST(UNNEST(generate_series(MIN(date), MAX(date), INTERVAL 1 DAY)) AS DATE) AS date FROM days
+), held AS (
+  SELECT t.date, d.balance
+  FROM dates t JOIN days d ON d.date <= t.date
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY t.date, d.user_id ORDER BY d.date DESC) = 1
+)
+SELECT date, COUNT(*) AS wallets, CAST(SUM(GREATEST(balance, 0)) AS DOUBLE) AS owed,
+       CAST(SUM(LEAST(balance, 0)) AS DOUBLE) AS overdrawn, COUNT(*) FILTER (WHERE balance > 100) AS above_threshold
+FROM held GROUP BY date"""
+
+ACCOUNT_INTEREST_SPLIT = BASE + r"""
+, split AS (
+  SELECT p.user_id, c.account_id, p.date, SUM(c.amount) AS account_balance, ANY_VALUE(p.balance) AS balance,
+         ANY_VALUE(p.interest_amount) AS interest
+  FROM payouts p JOIN clean c ON c.user_id = p.user_id AND c.event_date <= p.date
+  GROUP BY p.user_id, c.account_id, p.date
+)
+SELECT user_id, account_id, date, CAST(account_balance AS DOUBLE) AS account_balance,
+       CAST(account_balance AS DOUBLE) / CAST(balance AS DOUBLE) AS share,
+       CAST(interest AS DOUBLE) * (CAST(account_balance AS DOUBLE) / CAST(balance AS DOUBLE)) AS interest_amount
+FROM split"""
+
+# Every day's run computed alone, over the records that had landed by 23:59.
+NIGHTLY_RUN_ACCURACY = BASE + r"""
+, runs AS (SELECT DISTINCT event_date AS run FROM clean
+), seen AS (
+  SELECT run, clean.* FROM clean JOIN runs ON event_date <= run
+   AND epoch_us(ingested_at) <= epoch_us(CAST(run AS TIMESTAMP) + INTERVAL '23 hours 59 minutes')
+), seen_daily AS (
+  SELECT run, user_id, event_date AS date, SUM(amount) AS net_change, COUNT(*) AS events,
+         BOOL_OR(COALESCE(transaction_type IN ('WITHDRAWAL', 'TRANSFER_OUT'), FALSE)) AS has_outflow
+  FROM seen GROUP BY run, user_id, event_date
+), seen_days AS (
+  SELECT *, SUM(net_change) OVER w AS balance, LAG(has_outflow) OVER w AS prev_outflow FROM seen_daily
+  WINDOW w AS (PARTITION BY run, user_id ORDER BY date)
+), paid AS (
+  SELECT user_id, d.date, balance,
+         CAST(balance AS DECIMAL(24,6)) * CAST(COALESCE(r.rate, 0.001) AS DECIMAL(12,10)) AS interest_amount
+  FROM seen_days d LEFT JOIN rates r ON d.date = r.date
+  WHERE d.date = run AND balance > 100 AND NOT COALESCE(prev_outflow, FALSE)
+), compared AS (
+  SELECT COALESCE(a.date, b.date) AS date, a.interest_amount AS paid, b.interest_amount AS due,
+         a.balance IS DISTINCT FROM b.balance AS wrong
+  FROM paid a FULL JOIN payouts b ON a.user_id = b.user_id AND a.date = b.date
+), sums AS (SELECT date, SUM(paid) AS paid, SUM(due) AS due, COUNT(*) FILTER (WHERE wrong) AS wrong FROM compared GROUP BY date
+), counts AS (SELECT event_date, COUNT(*) AS events FROM clean GROUP BY event_date
+), seen_counts AS (SELECT run, SUM(events) AS events_seen FROM seen_daily WHERE date = run GROUP BY run)
+SELECT event_date, events, CAST(COALESCE(events_seen, 0) AS BIGINT) AS events_seen, CAST(COALESCE(paid, 0) AS DOUBLE) AS interest_paid,
+       CAST(COALESCE(due, 0) AS DOUBLE) AS interest_due, COALESCE(wrong, 0) AS users_to_correct
+FROM counts LEFT JOIN sums ON date = event_date LEFT JOIN seen_counts ON run = event_date"""
+
+# The ledger over the records landed before 2025-05-20, against the ledger over all.
+_LEDGER_BEFORE = LEDGER.replace("FROM wallet_cdc", "FROM wallet_cdc WHERE ingested_at < TIMESTAMPTZ '2025-05-20 00:00:00+00'")
+LEDGER_CHANGES = f"""
+SELECT *, 'insert' AS change FROM (({LEDGER}) EXCEPT ALL ({_LEDGER_BEFORE}))
+UNION ALL
+SELECT *, 'delete' FROM (({_LEDGER_BEFORE}) EXCEPT ALL ({LEDGER}))"""
+
+SQL_EXAMPLES = f"""
+SELECT 'high_value_transactions' AS query, COUNT(*) AS rows FROM ({HIGH_VALUE_TRANSACTIONS})
+UNION ALL SELECT 'stable_balances', COUNT(*) FROM ({STABLE_BALANCES})
+UNION ALL SELECT 'all_transactions', LEAST(COUNT(*), 10) FROM ({LEDGER})"""
+
 
 def by_query() -> dict[str, str]:
     """Reference SQL by query name."""
@@ -485,4 +556,10 @@ def by_query() -> dict[str, str]:
         "streaming_daily_volume": STREAMING_DAILY_VOLUME,
         "backfill_by_day": BACKFILL_HISTORY_WITH_INTEREST,
         "daily_payout": DAILY_PAYOUT_2025_05_15,
+        "transaction_statement": TRANSACTION_STATEMENT,
+        "daily_wallet_liabilities": DAILY_WALLET_LIABILITIES,
+        "account_interest_split": ACCOUNT_INTEREST_SPLIT,
+        "nightly_run_accuracy": NIGHTLY_RUN_ACCURACY,
+        "ledger_changes": LEDGER_CHANGES,
+        "sql_examples": SQL_EXAMPLES,
     }
