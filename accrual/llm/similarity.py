@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.llm.common import join_rows, store, texts
@@ -34,8 +34,10 @@ LEAST_BITS = 256
 #: Documents in a leaf, and nodes below a node.
 LEAF = 16
 FAN_OUT = 4
-#: Larger groups are compared in parts of half this size, each part with each other.
+#: Larger groups are compared in parts of half this size, each part with each other: by their bitmaps so many
+#: documents, and by their n-grams documents of so many n-grams together.
 GROUP_DOCUMENTS = 8192
+GROUP_NGRAMS = 2_000_000
 
 #: Factors that tell the places in a short text apart.
 _PLACES = mix(np.arange(1, 64, dtype=np.uint64)) | np.uint64(1)
@@ -177,10 +179,24 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _tasks(rows: DataFrame, group: str, size: str) -> DataFrame:
+def _outermost(meetings: DataFrame) -> DataFrame:
+    """The groups without those that lie inside another one, whose documents meet there anyway.
+
+    A group lies inside another one if that is the largest group of each of its documents.
+    """
+    own = Window.partitionBy("doc_id")
+    inside = (
+        meetings.withColumn("largest", F.max(F.struct("members", "group")).over(own)["group"])
+        .groupBy("group").agg(F.min("largest").alias("low"), F.max("largest").alias("high"))
+        .where("low = high and low <> group").select("group")
+    )
+    return meetings.join(inside, "group", "left_anti")
+
+
+def _tasks(rows: DataFrame, group: str, size: str, most: int) -> DataFrame:
     """Deal the rows of each group to a ``task``; those of a large group in parts, so that each pair
     of its parts meets in a task. Tasks whose hashes agree only make a comparison more."""
-    parts = F.when(F.col(size) <= GROUP_DOCUMENTS, 1).otherwise(F.ceil(F.col(size) * 2 / GROUP_DOCUMENTS)).cast("int")
+    parts = F.when(F.col(size) <= most, 1).otherwise(F.ceil(F.col(size) * 2 / most)).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), parts)
     others = F.transform(
         F.sequence(F.lit(0), parts - 1),
@@ -222,7 +238,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     common = common_ngrams(docs, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, j - i) for b in batches for i, j in slices(b.column("text"))):
             rows = []
             for grams in ngram_sets(batch.column("text"), size):
                 n = len(grams)
@@ -250,7 +266,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         keyed.groupBy("key").agg(F.count("*").alias("members"), F.sum(F.shiftright(F.xxhash64("doc_id"), 16)).alias("group"))
         .where("members > 1")
     )
-    meetings = keyed.join(shared, "key").select("group", "members", "doc_id").distinct()
+    meetings = _outermost(store(keyed.join(shared, "key").select("group", "members", "doc_id").distinct(), "meetings"))
     signatures = firsts.select("doc_id", "n", "bitmap")
 
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,9 +275,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 group.column("doc_id").to_numpy(), group.column("n").to_numpy(), group.column("bitmap").to_pylist(), percent
             )
 
-    candidates = _tasks(meetings.join(signatures, "doc_id"), "group", "members").mapInArrow(cluster, "a long, b long")
+    candidates = _tasks(meetings.join(signatures, "doc_id"), "group", "members", GROUP_DOCUMENTS).mapInArrow(cluster, "a long, b long")
     clusters = store(connected_components(candidates), "clusters")
-    sized = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("members")), "component")
+    weighed = clusters.join(described.select(F.col("doc_id").alias("node"), "n"), "node")
+    sized = clusters.join(weighed.groupBy("component").agg(F.sum("n").alias("ngrams")), "component")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
@@ -277,9 +294,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             sizes = np.array([len(s) for s in sets])
             yield from _connect(group.column("doc_id").to_numpy(), sizes, list(map(_bitmap, sets)), percent, linked)
 
-    members = sized.select(F.col("node").alias("doc_id"), "component", "members")
+    members = sized.select(F.col("node").alias("doc_id"), "component", "ngrams")
     compared = _tasks(
-        join_rows(docs, members), "component", "members"
+        join_rows(docs, members), "component", "ngrams", GROUP_NGRAMS
     ).mapInArrow(link, "a long, b long")
     components = connected_components(compared.union(copies.select("doc_id", "first")))
     return described.select("doc_id", F.col("n").alias("n_shingles")).join(
