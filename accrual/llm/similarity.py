@@ -1,8 +1,8 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams, without loss.
 
 Documents that are similar enough share one of their first few n-grams in any common order, so only
-documents that share one are compared. N-grams that many documents hold come last in that order;
-few documents then meet because of a common passage.
+documents that share one are compared. N-grams of rare words come first in that order and those that many
+documents hold come last; few documents then meet by chance or because of a common passage.
 
 Documents that meet are compared by signature trees. A leaf holds a few documents of similar size; a
 node holds the union of their token bitmaps and the range of their sizes. Two nodes are followed
@@ -28,6 +28,8 @@ from accrual.llm.words import Words, mix, slices
 #: Share of documents from which an n-gram counts as common, and documents counted together.
 COMMON_SHARE = 1 / 400
 COUNTED_TOGETHER = 4000
+#: Share of documents from which a word counts as common.
+COMMON_WORD_SHARE = 1 / 2000
 #: Fewest bits of a token bitmap. Longer sets have as many as their tokens, rounded up to a power of
 #: two, so that bitmaps tell long documents apart as well as short ones.
 LEAST_BITS = 256
@@ -43,50 +45,82 @@ GROUP_NGRAMS = 2_000_000
 _PLACES = mix(np.arange(1, 64, dtype=np.uint64)) | np.uint64(1)
 
 
+def _ngrams(words: Words, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text its distinct n-grams as ascending 64-bit hashes, and the numbers of the words at
+    which they begin."""
+    grams, bounds = words.windows(size)
+    for k, count in enumerate(np.diff(words.bounds)):
+        first = words.bounds[k]
+        if count >= size:
+            found, at = np.unique(grams[bounds[k] : bounds[k + 1]], return_index=True)
+            yield found, first + at
+        elif count:
+            short = words.ids[first : first + count]
+            yield mix((short * _PLACES[:count]).sum(keepdims=True) + np.uint64(count)), np.array([first])
+        else:
+            yield np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+
+
 def ngram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The distinct n-grams of each text as ascending 64-bit hashes, letters A-Z in lower case. A
     text of fewer words has its whole sequence as one; a text without words has none."""
+    for first, last in slices(column):
+        for grams, _ in _ngrams(Words(column.slice(first, last - first), lower=True), size):
+            yield grams
+
+
+def ordered_ngrams(column: pa.Array, size: int, common: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's n-grams as of ``ngram_sets``, and their places in an order that all documents share: first
+    those with few common words, last the common n-grams, by hash among equals."""
     for first, last in slices(column):
         words = Words(column.slice(first, last - first), lower=True)
-        grams, bounds = words.windows(size)
-        for k, count in enumerate(np.diff(words.bounds)):
-            if count >= size:
-                yield np.unique(grams[bounds[k] : bounds[k + 1]])
-            elif count:
-                short = words.ids[words.bounds[k] : words.bounds[k + 1]]
-                yield mix((short * _PLACES[:count]).sum(keepdims=True) + np.uint64(count))
-            else:
-                yield np.zeros(0, dtype=np.uint64)
-
-
-def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
-    """N-grams in at least ``COMMON_SHARE`` of all documents.
-
-    Such an n-gram reaches that share among some documents counted together, so only those are
-    added up. There are at most ``1 / COMMON_SHARE`` times as many as a document has on average.
+        often = np.concatenate(([0], np.cumsum(np.isin(words.ids, common[0]))))
+        for grams, at in _ngrams(words, size):
+            rank = often[np.minimum(at + size, len(often) - 1)] - often[at]
+            rank[np.isin(grams, common[size], assume_unique=True)] = size + 1
+            yield grams, np.argsort(rank, kind="stable")
+
+
+def common_ngrams(docs: DataFrame, size: int) -> dict[int, np.ndarray]:
+    """Under ``size`` the n-grams in at least ``COMMON_SHARE`` of all documents, and under 0 the words in at
+    least ``COMMON_WORD_SHARE`` of them.
+
+    What reaches that share does so among some documents counted together, so only that is added up. There
+    are at most ``1 / share`` times as many as a document has on average.
     """
+    shares = {size: COMMON_SHARE, 0: COMMON_WORD_SHARE}
 
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        grams, counts = np.unique(np.concatenate(sets), return_counts=True)
-        often = counts >= max(2, len(sets) * COMMON_SHARE)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["gram", "n"]
-        )
+    def counted(sets: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for kind, waiting in sets.items():
+            grams, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            often = counts >= max(2, len(waiting) * shares[kind])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(often.sum(), kind, np.int32)), pa.array(grams[often].view(np.int64)), pa.array(counts[often])],
+                ["size", "gram", "n"],
+            )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
+        sets: dict[int, list[np.ndarray]] = {size: [], 0: []}
         for batch in batches:
-            for grams in ngram_sets(batch.column("text"), size):
-                waiting.append(grams)
-                if len(waiting) == COUNTED_TOGETHER:
-                    yield counted(waiting)
-                    waiting = []
-        if waiting:
-            yield counted(waiting)
-
-    often = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    least = docs.count() * COMMON_SHARE
-    return np.sort(np.array([r[0] for r in often.where(F.col("n") >= max(least, 20)).collect()], dtype=np.int64).view(np.uint64))
+            column = batch.column("text")
+            for first, last in slices(column):
+                words = Words(column.slice(first, last - first), lower=True)
+                for k, (grams, _) in enumerate(_ngrams(words, size)):
+                    sets[size].append(grams)
+                    sets[0].append(np.unique(words.ids[words.bounds[k] : words.bounds[k + 1]]))
+                    if len(sets[0]) == COUNTED_TOGETHER:
+                        yield from counted(sets)
+                        sets = {size: [], 0: []}
+        if sets[0]:
+            yield from counted(sets)
+
+    documents = docs.count()
+    least = F.when(F.col("size") == 0, documents * COMMON_WORD_SHARE).otherwise(documents * COMMON_SHARE)
+    often = (
+        docs.select("text").mapInArrow(count, "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= F.greatest(least, F.lit(20))).select("size", "gram").toPandas()
+    )
+    return {kind: np.sort(often.gram[often["size"] == kind].to_numpy(np.int64).view(np.uint64)) for kind in shares}
 
 
 def _bitmap(grams: np.ndarray) -> bytes:
@@ -240,10 +274,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, j - i) for b in batches for i, j in slices(b.column("text"))):
             rows = []
-            for grams in ngram_sets(batch.column("text"), size):
+            for grams, order in ordered_ngrams(batch.column("text"), size, common):
                 n = len(grams)
-                last = np.isin(grams, common, assume_unique=True)
-                prefix = np.concatenate((grams[~last], grams[last]))[: n - -(-percent * n // 100) + 1 if n else 0]
+                prefix = grams[order[: n - -(-percent * n // 100) + 1 if n else 0]]
                 digest = blake2b(grams.tobytes(), digest_size=16).digest()
                 rows.append((n, digest, prefix.view(np.int64), _bitmap(grams)))
             yield pa.RecordBatch.from_arrays(
