@@ -72,7 +72,8 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges of a text column that hold about ``limit`` bytes each, one row at least."""
+    """Row ranges of a text column that hold about ``limit`` bytes each, one row at least. Memory that earlier
+    columns took is given back at the end, as a worker outlives its tasks."""
     offsets = _offsets(column)
     first = 0
     while first < len(column):
@@ -80,6 +81,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         last = min(max(last, first + 1), len(column))
         yield first, last
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
