@@ -17,6 +17,8 @@ from accrual.llm.words import is_space, text_bytes
 #: Encoded pieces remembered by a worker, and the longest piece worth remembering, in bytes.
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
+#: Pieces that the library encodes at once; what it returns is hundreds of times their size.
+ENCODED_PIECES = 8192
 #: Bytes of text worth encoding at once: the more, the fewer pieces are looked up again.
 ENCODED_BYTES = 4 << 20
 
@@ -78,11 +80,14 @@ class _Pieces:
             self.known.clear()
         results = list(map(self.known.get, distinct))
         new = [k for k, r in enumerate(results) if r is None]
-        encoded = self.tokenizer.encode_batch_fast([distinct[k].decode() for k in new], add_special_tokens=False)
-        for k, result in zip(new, self.results(encoded), strict=True):
-            results[k] = result
-            if len(distinct[k]) <= LONGEST_REMEMBERED:
-                self.known[distinct[k]] = result
+        for first in range(0, len(new), ENCODED_PIECES):
+            part = new[first : first + ENCODED_PIECES]
+            encoded = self.tokenizer.encode_batch_fast([distinct[k].decode() for k in part], add_special_tokens=False)
+            for k, result in zip(part, self.results(encoded), strict=True):
+                results[k] = result
+                if len(distinct[k]) <= LONGEST_REMEMBERED:
+                    self.known[distinct[k]] = result
+            del encoded
         return self.totals(results, coded.indices.to_numpy(), bounds)
 
 
