@@ -37,16 +37,18 @@ def parse_event_time(col: Column | str) -> Column:
     """The instant an event_time text names, or NULL when it breaks the rule.
 
     Impossible dates and times (2025-02-30, 24:00:00) are NULL as well: Spark's
-    cast rejects them.
+    cast rejects them. A timestamp column already holds instants and passes through.
     """
-    s = _text(col)
+    c, s = F.col(col) if isinstance(col, str) else col, _text(col)
     # Once the pattern matched, a zone is present exactly when the text ends
     # in Z or its sixth-last character is the sign of a +HH:MM offset (without
     # a zone that position holds a digit or a colon). Plain string tests keep
     # this to a single regular expression per row.
     has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(s.rlike(EVENT_TIME_PATTERN), zoned.try_cast(TimestampType()))
+    parsed = F.when(s.rlike(EVENT_TIME_PATTERN), zoned.try_cast(TimestampType()))
+    # The type is known when the query is planned, so only one branch is left in the plan.
+    return F.when(F.typeof(c) == "timestamp", c.try_cast(TimestampType())).otherwise(parsed)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accrual.functions.money import AMOUNT_TYPE
-from accrual.functions.parsing import parse_amount, parse_day
+from accrual.functions.parsing import amount_text, parse_amount, parse_day, typed_amount
 
 # Largest rate table broadcast to every task (rows of one date and one decimal).
 BROADCAST_RATE_ROWS = 1_000_000
@@ -19,14 +19,6 @@ BROADCAST_RATE_ROWS = 1_000_000
 RATE_REASONS = ("bad_date", "bad_rate", "conflict")
 
 
-def _parsed(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        "*",
-        parse_day("date").alias("_day"),
-        parse_amount("rate", AMOUNT_TYPE).alias("_rate"),
-    )
-
-
 def clean_rates(raw: DataFrame) -> DataFrame:
     """(date, rate, conflicting): one row per valid date.
 
@@ -34,7 +26,9 @@ def clean_rates(raw: DataFrame) -> DataFrame:
     written (0.00046, 4.6E-4) collapse; ``conflicting`` marks a date that has
     two different values, whose ``rate`` must not be used.
     """
-    parsed = _parsed(raw).where(F.col("_day").isNotNull() & F.col("_rate").isNotNull())
+    parsed = raw.select(parse_day("date").alias("_day"), parse_amount("rate", AMOUNT_TYPE).alias("_rate")).where(
+        F.col("_day").isNotNull() & F.col("_rate").isNotNull()
+    )
     return parsed.groupBy(F.col("_day").alias("date")).agg(
         F.min("_rate").alias("rate"),
         (F.min("_rate") != F.max("_rate")).alias("conflicting"),
@@ -42,8 +36,13 @@ def clean_rates(raw: DataFrame) -> DataFrame:
 
 
 def rate_problems(raw: DataFrame) -> DataFrame:
-    """Raw rate rows that cannot be used as they are, with the first reason that applies."""
-    parsed = _parsed(raw)
+    """Raw rate rows that cannot be used as they are, with the first reason that applies.
+
+    Rates that no run could compute with, such as 1e25, are compared as doubles instead of stopping the report.
+    """
+    text = amount_text("rate")
+    value = F.when(text.isNotNull(), F.struct(text.cast("double").alias("about"), typed_amount(text).alias("exact")))
+    parsed = raw.select("*", parse_day("date").alias("_day"), value.alias("_rate"))
     valid = F.col("_day").isNotNull() & F.col("_rate").isNotNull()
     usable_rate = F.when(valid, F.col("_rate"))
     by_day = Window.partitionBy("_day")

@@ -2,10 +2,14 @@
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from accrual.config import run_folder, shared_folder
+from accrual.functions.parsing import parse_event_time
+from accrual.operators.rates import rate_problems
 from accrual.plans.rates import load_daily_rates
 from accrual.sources.cdc import read_cdc
 from tests import fixtures as fx
@@ -41,3 +45,23 @@ def test_run_folders_live_under_the_session_checkpoint_folder(spark):
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root)
     assert not os.path.exists(a.removeprefix("file:"))
+
+
+def test_timestamp_columns_keep_their_instants_in_any_session_zone(spark):
+    at = datetime(2025, 5, 1, 23, 30, tzinfo=timezone.utc)
+    rows = spark.createDataFrame([(at, "2025-05-01 23:30:00")], "stamp timestamp, text string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = rows.select(*[F.unix_micros(parse_event_time(c)) for c in ("stamp", "text")]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(micros) == (int(at.timestamp()) * 1_000_000,) * 2
+
+
+def test_a_rate_out_of_range_is_reported_and_not_raised(spark):
+    raw = spark.createDataFrame(
+        [("2025-05-01", "1e25"), ("2025-05-01", "0.1"), ("2025-05-02", "1e25"), ("x", "1"), ("2025-05-03", "y")], "date string, rate string"
+    )
+    found = {(r.date, r.rate, r.reason) for r in rate_problems(raw).collect()}
+    assert found == {("2025-05-01", "1e25", "conflict"), ("2025-05-01", "0.1", "conflict"), ("x", "1", "bad_date"), ("2025-05-03", "y", "bad_rate")}
