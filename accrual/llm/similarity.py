@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accrual.llm.common import join_rows, store, texts
+from accrual.llm.common import join_rows, lean, store, texts
 from accrual.llm.components import connected_components
 from accrual.llm.words import Words, mix, slices
 
@@ -117,7 +117,7 @@ def common_ngrams(docs: DataFrame, size: int) -> dict[int, np.ndarray]:
     documents = docs.count()
     least = F.when(F.col("size") == 0, documents * COMMON_WORD_SHARE).otherwise(documents * COMMON_SHARE)
     often = (
-        docs.select("text").mapInArrow(count, "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+        docs.select("text").mapInArrow(lean(count), "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
         .where(F.col("n") >= F.greatest(least, F.lit(20))).select("size", "gram").toPandas()
     )
     return {kind: np.sort(often.gram[often["size"] == kind].to_numpy(np.int64).view(np.uint64)) for kind in shares}
@@ -285,7 +285,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
             )
 
     described = store(
-        docs.mapInArrow(describe, "doc_id long, n long, digest binary, keys array<long>, bitmap binary"), "ngrams"
+        docs.mapInArrow(lean(describe), "doc_id long, n long, digest binary, keys array<long>, bitmap binary"), "ngrams"
     )
     # Equal sets are linked without a comparison; the first document stands for them.
     full = described.where("n > 0")
@@ -308,7 +308,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                 group.column("doc_id").to_numpy(), group.column("n").to_numpy(), group.column("bitmap").to_pylist(), percent
             )
 
-    candidates = _tasks(meetings.join(signatures, "doc_id"), "group", "members", GROUP_DOCUMENTS).mapInArrow(cluster, "a long, b long")
+    candidates = _tasks(meetings.join(signatures, "doc_id"), "group", "members", GROUP_DOCUMENTS).mapInArrow(lean(cluster), "a long, b long")
     clusters = store(connected_components(candidates), "clusters")
     weighed = clusters.join(described.select(F.col("doc_id").alias("node"), "n"), "node")
     sized = clusters.join(weighed.groupBy("component").agg(F.sum("n").alias("ngrams")), "component")
@@ -330,7 +330,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     members = sized.select(F.col("node").alias("doc_id"), "component", "ngrams")
     compared = _tasks(
         join_rows(docs, members), "component", "ngrams", GROUP_NGRAMS
-    ).mapInArrow(link, "a long, b long")
+    ).mapInArrow(lean(link), "a long, b long")
     components = connected_components(compared.union(copies.select("doc_id", "first")))
     return described.select("doc_id", F.col("n").alias("n_shingles")).join(
         components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left"
