@@ -16,6 +16,14 @@ from accrual.llm.common import join_rows, store
 from accrual.llm.tokens import vocabulary
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. It learns from ``labels`` and from the
     documents that reach this stage."""
@@ -29,10 +37,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     kept = store(exact_dedup.find_copies(docs).where("kept").select("doc_id"), "kept")
     repeated = store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
     first = join_rows(docs, kept, "left_semi")
-    once = join_rows(first, repeated, "left_semi").withColumn("_text", exact_dedup.one_space("text"))
+    plain = _unused(docs, "plain")
+    once = join_rows(first, repeated, "left_semi").withColumn(plain, exact_dedup.one_space("text"))
     return (
         join_rows(first, repeated, "left_anti").select(docs.columns)
-        .union(once.dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+        .union(once.dropDuplicates(["doc_id", plain]).select(docs.columns))
     )
 
 
@@ -47,8 +56,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until their sources have the words that their weights ask for. A document
     that the mix takes twice comes out twice."""
     mixed = queries.source_mix(docs, share=1.75, most=2)
-    copies = store(mixed.select("doc_id", "copies").where("copies > 0"), "copies")
-    repeated = join_rows(docs, copies).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    times, copy = _unused(docs, "times"), _unused(docs, "copy")
+    copies = store(mixed.where("copies > 0").select("doc_id", F.col("copies").alias(times)), "copies")
+    repeated = join_rows(docs, copies).withColumn(copy, F.explode(F.sequence(F.lit(1), times)))
     return repeated.select(docs.columns)
 
 
