@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accrual.config import run_folder
+from accrual.llm.words import release_memory
 
 #: Most rows of a few numbers each that are broadcast, some ten megabytes.
 BROADCAST_ROWS = 500_000
@@ -44,11 +45,10 @@ def join_rows(docs: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame
 
 
 def lean(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``work`` for ``mapInArrow``, with its Arrow memory given back at the end: a Python worker outlives its task
-    and would keep it."""
+    """``work`` for ``mapInArrow``, with its memory given back at the end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return run

@@ -6,6 +6,7 @@ different word sequences are taken for equal with a chance of about 5e-20 a pair
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,9 +72,17 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers
     return (sums[ends] - sums[starts]) * down[starts]
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system. A Python worker outlives its tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column that hold about ``limit`` bytes each, one row at least. Memory that earlier
-    columns took is given back at the end, as a worker outlives its tasks."""
+    columns took is given back at the end."""
     offsets = _offsets(column)
     first = 0
     while first < len(column):
@@ -81,7 +90,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         last = min(max(last, first + 1), len(column))
         yield first, last
         first = last
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
