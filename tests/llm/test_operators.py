@@ -170,7 +170,21 @@ def test_components_of_a_long_path(spark):
     assert {tuple(r) for r in connected_components(links).collect()} == want
 
 
-def test_repeated_passages(docs, nothing, texts):
+def test_factors_hold_every_known_run():
+    for seed in range(200):
+        draw = np.random.default_rng(seed)
+        texts = [draw.integers(0, 3, draw.integers(0, 60)).astype(np.uint64) for _ in range(4)]
+        texts[0] = np.concatenate([texts[0], texts[1][5:30], texts[2][:20], texts[1][2:9]])
+        size = int(draw.integers(1, 8))
+        known = {tuple(t[i : i + size]) for t in texts[1:] for i in range(len(t) - size + 1)}
+        want = {i + k for i in range(len(texts[0]) - size + 1) if tuple(texts[0][i : i + size]) in known for k in range(size)}
+        assert {i for a, b in passages.factor(texts[0], texts[1:], size) for i in range(a, b)} == want
+
+
+@pytest.mark.parametrize("frequent", [50_000, 3])
+def test_repeated_passages(docs, nothing, texts, frequent, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT_KEYS", frequent)
+    monkeypatch.setattr(passages, "FREQUENT_BLOCKS", frequent)
     first, want = {}, set()
     for k, t in texts.items():
         words = WORD.findall(t or "")
