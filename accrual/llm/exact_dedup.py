@@ -67,12 +67,12 @@ def find_copies(docs: DataFrame) -> DataFrame:
             F.sum(F.size("members")).alias("group_size"),
             F.collect_list("winner").alias("winners"),
         )
-        .select(F.explode("winners").alias("winner"), "keep_id", "group_size")
+        .select("digest", F.explode("winners").alias("winner"), "keep_id", "group_size")
     )
     alone = groups.where(F.col("salt").isNull()).select(
         "digest", "members", F.col("winner").alias("keep_id"), F.size("members").cast("long").alias("group_size")
     )
-    together = winners.join(across, "winner").select("digest", "members", "keep_id", "group_size")
+    together = winners.join(across, ["digest", "winner"]).select("digest", "members", "keep_id", "group_size")
     return (
         alone.union(together)
         .select("digest", "keep_id", "group_size", F.posexplode("members").alias("place", "doc_id"))

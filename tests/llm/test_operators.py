@@ -144,6 +144,8 @@ def test_exact_copies(docs, nothing, texts, salt_rows, monkeypatch):
     assert exact_dedup.find_copies(nothing).count() == 0
     repeated = exact_dedup.find_copies(docs.where("doc_id = 9").union(docs.where("doc_id = 9"))).collect()
     assert [r.group_size for r in repeated] == [2, 2] and sum(r.kept for r in repeated) == 1
+    two_texts = docs.where("doc_id < 3").unionByName(docs.where("doc_id < 3").withColumn("text", F.lit("another")))
+    assert sorted(r.group_size for r in exact_dedup.find_copies(two_texts).collect()) == [1, 1, 1, 3, 3, 3]
 
 
 def test_near_duplicates(docs, nothing, texts):
