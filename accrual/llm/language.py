@@ -9,29 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accrual.llm.common import texts
-from accrual.llm.words import slices, text_bytes
+from accrual.llm.words import SLICE_BYTES, slices, text_bytes
 
 #: Labelled documents that a language is learned from, about. More don't change the filter much.
 TRAINING_DOCUMENTS = 1500
-#: Most frequent n-grams kept for each language.
-GRAMS = 30_000
 #: Entries of the filter as a power of two.
-TABLE_BITS = 19
+TABLE_BITS = 20
 UNKNOWN = "und"
 
 _HASHES = tuple(np.uint32(x) for x in (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D))
 #: Letters in lower case, bytes of other alphabets as they are, anything else a space.
 _FOLD = np.array(
     [c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256)],
-    dtype=np.uint32,
+    dtype=np.uint8,
 )
 
 
@@ -40,82 +39,117 @@ def held_out(doc_id: Column | str) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
 
 
-def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of 4 bytes within each row, and each row's first run (with a last end). Rows are
-    taken to begin and end with three spaces."""
-    data, offsets = text_bytes(column)
-    n = len(column)
-    padded = np.full(len(data) + 3 * n + 3, 32, dtype=np.uint32)
-    padded[np.arange(len(data)) + 3 * np.repeat(np.arange(1, n + 1), np.diff(offsets))] = _FOLD[data]
-    grams = padded[:-3] | padded[1:-2] << 8 | padded[2:-1] << 16 | padded[3:] << 24
-    return grams, offsets + 3 * np.arange(n + 1)
+def _folded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The folded bytes of all rows, three spaces before and after each, and each row's first byte
+    (with a last end)."""
+    spaces = pa.scalar("   ", column.type)
+    data, offsets = text_bytes(pc.binary_join_element_wise(spaces, column.fill_null(""), pa.scalar("", column.type)))
+    return np.concatenate((_FOLD[data], np.full(3, 32, np.uint8))), offsets
+
+
+def _grams(folded: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """All runs of 4 bytes as numbers, in parts of ``SLICE_BYTES``, each with the place of its first."""
+    for first in range(0, len(folded) - 3, SLICE_BYTES):
+        part = folded[first : first + SLICE_BYTES + 3].astype(np.uint32)
+        yield first, part[:-3] | part[1:-2] << 8 | part[2:-1] << 16 | part[3:] << 24
+
+
+def _places(grams: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
+    """The table entries of each n-gram, one array for each hash function."""
+    for factor in _HASHES:
+        yield (grams * factor) >> np.uint32(32 - table_bits)
 
 
 @dataclass
 class LanguageFilter:
-    """``table`` has a row for each hash value and a 64-bit column for each 64 languages."""
+    """``table`` has a row for each hash value and a column of bits for each 8 or 64 languages."""
 
     languages: list[str]
     table: np.ndarray
 
     @classmethod
-    def build(cls, grams: dict[str, np.ndarray], table_bits: int = TABLE_BITS) -> LanguageFilter:
-        languages = sorted(grams)
+    def of_entries(
+        cls, languages: list[str], places: np.ndarray, words: np.ndarray, bits: np.ndarray,
+        table_bits: int = TABLE_BITS,
+    ) -> LanguageFilter:
+        """A filter whose entry ``place`` has the ``bits`` of 64 languages, those from 64 * ``word`` on."""
         kind = np.uint8 if len(languages) <= 8 else np.uint64
-        width = 8 * np.dtype(kind).itemsize
-        table = np.zeros((1 << table_bits, max(1, -(-len(languages) // width))), dtype=kind)
-        for k, language in enumerate(languages):
-            for at in cls._places(grams[language].astype(np.uint32), table_bits):
-                table[at, k // width] |= kind(1 << k % width)
+        table = np.zeros((1 << table_bits, max(1, -(-len(languages) // 64))), dtype=kind)
+        table[places, words] = bits.astype(kind)
         return cls(languages, table)
 
-    @staticmethod
-    def _places(grams: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
-        for factor in _HASHES:
-            yield (grams * factor) >> np.uint32(32 - table_bits)
-
     def supports(self, column: pa.Array) -> np.ndarray:
         """For each row and language the share of n-grams that the language holds, without the
         share that the filter would report for unknown n-grams."""
-        grams, bounds = _grams(column)
-        bits = int(len(self.table)).bit_length() - 1
-        width = 8 * self.table.itemsize
-        shares = np.zeros((len(column), len(self.languages)))
-        for word in range(self.table.shape[1]):
-            slice_ = self.table[:, word]
-            found = np.bitwise_and.reduce([slice_[at] for at in self._places(grams, bits)])
-            for k in range(word * width, min(len(self.languages), (word + 1) * width)):
-                bit = slice_.dtype.type(1 << k % width)
-                hits = np.concatenate(([0], np.cumsum((found & bit) != 0)))
-                false = np.mean((slice_ & bit) != 0) ** len(_HASHES)
-                share = (hits[bounds[1:]] - hits[bounds[:-1]]) / np.diff(bounds)
-                shares[:, k] = np.clip((share - false) / max(1 - false, 1e-9), 0, 1)
-        return shares
-
-
-def learn_languages(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageFilter:
+        folded, bounds = _folded(column)
+        table_bits = len(self.table).bit_length() - 1
+        hits = np.zeros((len(column), len(self.languages)))
+        for first, grams in _grams(folded):
+            places = list(_places(grams, table_bits))
+            ends = np.clip(bounds - first, 0, len(grams))
+            for k in range(len(self.languages)):
+                if k % 64 == 0:
+                    found = np.bitwise_and.reduce([self.table[at, k // 64] for at in places])
+                seen = np.concatenate(([0], np.cumsum((found & self._bit(k)) != 0)))
+                hits[:, k] += seen[ends[1:]] - seen[ends[:-1]]
+        false = self._false_positives
+        return np.clip((hits / np.diff(bounds)[:, None] - false) / np.maximum(1 - false, 1e-9), 0, 1)
+
+    def _bit(self, language: int) -> np.integer:
+        return self.table.dtype.type(1 << language % 64)
+
+    @cached_property
+    def _false_positives(self) -> np.ndarray:
+        """For each language the chance that the filter reports an n-gram it has never seen."""
+        filled = [np.mean((self.table[:, k // 64] & self._bit(k)) != 0) for k in range(len(self.languages))]
+        return np.array(filled) ** len(_HASHES)
+
+
+def learn_languages(
+    docs: DataFrame, documents: int = TRAINING_DOCUMENTS, table_bits: int = TABLE_BITS
+) -> LanguageFilter:
     """Learn from documents with ``doc_id``, ``text`` and ``lang``.
 
-    Of each language about ``documents`` texts, chosen by a hash of their ids, give its most
-    frequent n-grams. They are gathered on the executors; the driver gets at most ``GRAMS`` of each.
+    Of each language about ``documents`` texts, chosen by a hash of their ids, give all their
+    n-grams. Each task fills its own part of the filter and Spark combines the entries, so the
+    driver gets at most the table, whatever the texts' number and length.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageFilter.build({})
+    languages = sorted(counts)
+    if not languages:
+        none = np.zeros(0, np.int64)
+        return LanguageFilter.of_entries([], none, none, none, table_bits)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, documents / n))])
     sample = labelled.where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
     )
 
-    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
-        values, n = np.unique(_grams(pa.array(rows["text"], pa.string()))[0], return_counts=True)
-        top = np.argsort(-n, kind="stable")[:GRAMS]
-        top = top[n[top] > 1] if len(rows) > 1 else top
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "grams": [values[top].tobytes()]})
-
-    learned = sample.groupBy("lang").applyInPandas(frequent, "lang string, grams binary").collect()
-    return LanguageFilter.build({r["lang"]: np.frombuffer(r["grams"], np.uint32) for r in learned})
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((1 << table_bits, -(-len(languages) // 64)), dtype=np.uint64)
+        for batch in batches:
+            langs = batch.column("lang")
+            for k, language in enumerate(languages):
+                texts_of = batch.column("text").filter(pc.equal(langs, language))
+                for first, last in slices(texts_of):
+                    for _, grams in _grams(_folded(texts_of.slice(first, last - first))[0]):
+                        for at in _places(grams, table_bits):
+                            table[at, k // 64] |= np.uint64(1 << k % 64)
+        places, words = np.nonzero(table)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(places), pa.array(words), pa.array(table[places, words].view(np.int64))],
+            ["place", "word", "bits"],
+        )
+
+    entries = (
+        sample.select("text", "lang")
+        .mapInArrow(fill, "place long, word long, bits long")
+        .groupBy("place", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()
+    )
+    columns = [entries.column(name).to_numpy() for name in ("place", "word", "bits")]
+    return LanguageFilter.of_entries(languages, *columns, table_bits)
 
 
 def identify_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
