@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -211,11 +212,12 @@ def document_digests(spark: SparkSession, folder: str) -> DataFrame:
 def lookup(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     """The ids of the documents that ``keys`` names in ``doc_id``: ``doc_id``, ``ids``.
 
-    Absent and null keys give no row; a repeated key gives one. The start of every shard (one number for millions
-    of ids) is held on the driver to send each key to its shard; payloads are read only there.
+    Absent and null keys give no row; a repeated key gives one. The start and file of every shard (a few bytes for
+    millions of ids) are held on the driver to send each key to its shard. Only files with such a shard are opened.
     """
     shards = spark.read.schema(SHARDS).parquet(folder)
-    firsts = np.array(sorted(r[0] for r in shards.select("first_doc").collect()), dtype=np.int64)
+    files = {r[0]: unquote(r[1]) for r in shards.select("first_doc", "_metadata.file_path").collect()}
+    firsts = np.array(sorted(files), dtype=np.int64)
 
     @F.pandas_udf("long")
     def home(key: pd.Series) -> pd.Series:
@@ -243,7 +245,11 @@ def lookup(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
         keys.select(F.col("doc_id").cast("long").alias("key")).where("key is not null").distinct()
         .groupBy(home("key").alias("first_doc")).agg(F.collect_list("key").alias("wanted"))
     )
+    homes = [r[0] for r in wanted.select("first_doc").collect()]
+    if homes:
+        shards = spark.read.schema(SHARDS).parquet(*sorted({files[h] for h in homes}))
     return (
-        shards.select("first_doc", "width", "payload", "seeds", "slots").join(wanted, "first_doc")
+        shards.where(F.col("first_doc").isin(homes))
+        .select("first_doc", "width", "payload", "seeds", "slots").join(wanted, "first_doc")
         .mapInArrow(read, "doc_id long, ids array<long>")
     )

@@ -131,6 +131,18 @@ def test_token_files_return_what_was_written(spark, docs, texts):
     assert found == {k: want[k].tolist() for k in (5, 7)}
 
 
+def test_a_token_lookup_opens_only_the_files_with_its_documents(spark, docs):
+    folder = tempfile.mkdtemp(prefix="accrual-tokens-") + "/my files"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        token_files.write_token_files(docs, vocabulary("byte_bpe_50k.json"), 0, folder, shard_ids=5000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = token_files.lookup(spark, folder, spark.createDataFrame([(5,)], "doc_id long"))
+    assert [r.doc_id for r in found.collect()] == [5]
+    assert len(found.inputFiles()) == 1 < len(spark.read.parquet(folder).inputFiles())
+
+
 @pytest.mark.parametrize("salt_rows", [1000, 1])
 def test_exact_copies(docs, nothing, texts, salt_rows, monkeypatch):
     monkeypatch.setattr(exact_dedup, "SALT_ROWS", salt_rows)
