@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from accrual.operators.daily import prior_state
 from accrual.plans import jobs
@@ -233,6 +234,22 @@ def test_interrupted_deliveries_add_only_missing_rows(spark):
     assert sorted(r.k for r in db.read(spark, "t").collect()) == [1, 1, 2, 3]
 
 
+def test_a_failed_reload_leaves_the_old_rows(spark):
+    db = _db()
+    db.execute(spark, ['CREATE TABLE t ("K" BIGINT NOT NULL, "v" DOUBLE)', "INSERT INTO t VALUES (1, 0.5), (2, 1.5)"])
+    rows = spark.range(100).select(F.col("id").alias("k"), F.lit(2.5).alias("v"))
+    late_failure = F.when(F.col("k") == 99, F.raise_error(F.lit("lost input")).cast("double")).otherwise(F.col("v"))
+    with pytest.raises(Exception, match="lost input"):
+        db.replace_contents(rows.withColumn("v", late_failure), "t")
+    refused = F.when(F.col("k") < 99, F.col("k"))
+    with pytest.raises(Exception, match="(?i)null"):
+        db.replace_contents(rows.withColumn("k", refused), "t")
+    assert bag(db.read(spark, "t").collect()) == bag([(1, 0.5), (2, 1.5)])
+    db.replace_contents(rows, "t")
+    assert bag(db.read(spark, "t").collect()) == bag((k, 2.5) for k in range(100))
+    assert not db.has_table(spark, "t_incoming")
+
+
 def test_a_cluster_needs_a_named_database(spark, monkeypatch):
     monkeypatch.delenv("ACCRUAL_DB_URL", raising=False)
     assert Database.from_env(spark).url.startswith("jdbc:derby:memory:")
