@@ -55,6 +55,7 @@ from accrual.operators.interest import (
 )
 from accrual.operators.liabilities import daily_liabilities
 from accrual.operators.rates import rate_calendar, rate_problems
+from accrual.operators.retention import money_retention as money_retention_op
 from accrual.plans import jobs
 from accrual.plans.examples import count_examples
 from accrual.plans.rates import load_daily_rates, rate_args
@@ -216,6 +217,11 @@ def daily_wallet_liabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(daily_liabilities(_days(spark, data_dir)))
 
 
+def money_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the money that came in on each day left the wallets again."""
+    return _out(money_retention_op(_events(spark, data_dir)))
+
+
 def approx_balance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _out(approx.approx_balance_distribution(wallet_history(_events(spark, data_dir)), DEFAULT_POLICY.threshold))
 

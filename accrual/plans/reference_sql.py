@@ -447,6 +447,26 @@ SELECT date, COUNT(*) AS wallets, CAST(SUM(GREATEST(balance, 0)) AS DOUBLE) AS o
        CAST(SUM(LEAST(balance, 0)) AS DOUBLE) AS overdrawn, COUNT(*) FILTER (WHERE balance > 100) AS above_threshold
 FROM held GROUP BY date"""
 
+# Units of money are numbered per user in the order they come in and go out; equal numbers meet.
+MONEY_RETENTION = CLEAN_EVENTS_CTE + r"""
+, moves AS (
+  SELECT user_id, event_date AS date, amount > 0 AS inward, SUM(ABS(amount)) AS moved
+  FROM clean WHERE amount <> 0 GROUP BY ALL
+), units AS (
+  SELECT *, SUM(moved) OVER (PARTITION BY user_id, inward ORDER BY date) AS upto FROM moves
+), met AS (
+  SELECT i.user_id, i.date AS in_date, GREATEST(i.date, o.date) AS out_date,
+         LEAST(i.upto, o.upto) - GREATEST(i.upto - i.moved, o.upto - o.moved) AS amount
+  FROM units i JOIN units o ON i.user_id = o.user_id AND i.inward AND NOT o.inward
+    AND i.upto > o.upto - o.moved AND o.upto > i.upto - i.moved
+), kept AS (
+  SELECT i.user_id, i.date AS in_date, NULL AS out_date, LEAST(i.moved, i.upto - COALESCE(o.total, 0)) AS amount
+  FROM units i LEFT JOIN (SELECT user_id, MAX(upto) AS total FROM units WHERE NOT inward GROUP BY user_id) o USING (user_id)
+  WHERE i.inward AND i.upto > COALESCE(o.total, 0)
+)
+SELECT in_date, out_date, CAST(SUM(amount) AS DOUBLE) AS amount, COUNT(DISTINCT user_id) AS wallets
+FROM (FROM met UNION ALL FROM kept) GROUP BY in_date, out_date"""
+
 ACCOUNT_INTEREST_SPLIT = BASE + r"""
 , split AS (
   SELECT p.user_id, c.account_id, p.date, SUM(c.amount) AS account_balance, ANY_VALUE(p.balance) AS balance,
@@ -558,6 +578,7 @@ def by_query() -> dict[str, str]:
         "daily_payout": DAILY_PAYOUT_2025_05_15,
         "transaction_statement": TRANSACTION_STATEMENT,
         "daily_wallet_liabilities": DAILY_WALLET_LIABILITIES,
+        "money_retention": MONEY_RETENTION,
         "account_interest_split": ACCOUNT_INTEREST_SPLIT,
         "nightly_run_accuracy": NIGHTLY_RUN_ACCURACY,
         "ledger_changes": LEDGER_CHANGES,

@@ -64,6 +64,22 @@ def test_last_line_of_a_day_is_the_history_balance(spark, folder):
     assert last == {(r.user_id, r.date): r.balance for r in q.wallet_history_query(spark, folder).collect()}
 
 
+def test_money_leaves_in_the_order_it_came(spark, folder):
+    days = defaultdict(lambda: defaultdict(lambda: [0, 0]))
+    for r in clean_events(spark.read.parquet(f"{folder}/wallet_cdc.parquet")).collect():
+        days[r.user_id][r.event_date][r.amount < 0] += abs(int(r.amount))
+    want = defaultdict(lambda: [0, set()])
+    for user, moves in days.items():
+        came = [d for d in sorted(moves) for _ in range(moves[d][0])]
+        left = [d for d in sorted(moves) for _ in range(moves[d][1])]
+        for k, day in enumerate(came):
+            pair = want[day, max(day, left[k]) if k < len(left) else None]
+            pair[0] += 1
+            pair[1].add(user)
+    got = {(r.in_date, r.out_date): (r.amount, r.wallets) for r in q.money_retention(spark, folder).collect()}
+    assert got == {pair: (amount, len(users)) for pair, (amount, users) in want.items()}
+
+
 def test_liabilities_add_up_to_all_amounts(spark, folder):
     events = q.cdc_ingest(spark, folder).collect()
     rows = sorted(q.daily_wallet_liabilities(spark, folder).collect())
