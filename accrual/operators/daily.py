@@ -11,17 +11,17 @@ from accrual.operators.balances import daily_activity
 from accrual.operators.rates import attach_rates
 
 
-def prior_state(history: DataFrame, day) -> DataFrame:
-    """Each user's last history row dated before ``day``: last_date, balance, last_day_outflow.
+def prior_state(history: DataFrame, day=None) -> DataFrame:
+    """Each user's last history row dated before ``day`` (None: of all rows): last_date, balance, last_day_outflow.
 
     ``history`` is the stored history (user_id, date, balance, has_outflow). A
     filter on the partition column prunes later days; max_by aggregates with
     map-side combine.
     """
     last = F.max_by(F.struct("date", "balance", "has_outflow"), "date")
+    earlier = history if day is None else history.where(F.col("date") < F.lit(day).cast("date"))
     return (
-        history.where(F.col("date") < F.lit(day).cast("date"))
-        .groupBy("user_id")
+        earlier.groupBy("user_id")
         .agg(last.alias("_last"))
         .select(
             "user_id",

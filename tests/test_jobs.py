@@ -206,6 +206,29 @@ def test_backfill_from_a_later_day_and_with_new_input(spark, rated_dir):
     assert again == {(7, 1): (300.0, 0.3)}
 
 
+def test_a_backfill_day_reads_few_earlier_days_and_not_the_whole_history(spark, monkeypatch):
+    # User 1 is active daily, user 2 only on the first and the last day.
+    events = [fx._row(d, d, 1, "DEPOSIT", "60") for d in range(1, 8)]
+    events += [fx._row(8, 1, 2, "WITHDRAWAL", "-10"), fx._row(9, 7, 2, "DEPOSIT", "500")]
+    folder = fx.write_tables(spark, tempfile.mkdtemp(prefix="accrual-carried-"), events=events)
+    read = []
+
+    def watched(history, *day):
+        files = (history.where(F.col("date") < F.lit(day[0])) if day else history).inputFiles()
+        read.append(len({f.split("date=")[1][:10] for f in files if "date=" in f}))
+        return prior_state(history, *day)
+
+    monkeypatch.setattr(jobs.daily_ops, "prior_state", watched)
+    monkeypatch.setattr(jobs, "CARRIED_DAYS", 2, raising=False)
+    store = jobs.LedgerStore(tempfile.mkdtemp(prefix="accrual-carried-"))
+    got = _interest_by_key(jobs.backfill_by_day(spark, f"{folder}/wallet_cdc.parquet", None, store).collect())
+    assert max(read) <= 2
+    paid = {(r.user_id, r.date.day): r.interest_amount for r in q.interest_payouts(spark, folder).collect()}
+    full = {(r.user_id, r.date.day): r.balance for r in q.wallet_history_query(spark, folder).collect()}
+    assert got == {k: (balance, paid.get(k)) for k, balance in full.items()}
+    assert got[2, 7] == (490.0, None)
+
+
 def test_ledger_files_follow_the_data_and_not_tasks_times_dates(spark):
     folder, store = tempfile.mkdtemp(prefix="accrual-files-"), tempfile.mkdtemp(prefix="accrual-files-")
     events = [fx._row(k, 1 + k % 5, k % 7, "DEPOSIT", "1") for k in range(200)]
