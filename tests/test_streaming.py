@@ -5,6 +5,7 @@ import tempfile
 from accrual.operators.ingest import clean_events
 from accrual.plans import queries as q
 from accrual.streaming import aggregates as aggs
+from accrual.streaming import ingest
 from accrual.streaming.ingest import BATCH_COLUMN, start_clean_ingest, start_quarantine
 from accrual.streaming.sources import change_record_stream
 from tests import fixtures as fx
@@ -60,6 +61,21 @@ def test_quarantine_stream_splits_records_once_across_restarts(spark):
     }
 
 
+def test_quarantine_stream_reads_files_and_holds_no_batch_in_memory(spark, monkeypatch):
+    root, plans = tempfile.mkdtemp(prefix="accrual-quarantine-"), []
+    replace = ingest.replace_batch
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        replace(df, *args)
+
+    monkeypatch.setattr(ingest, "replace_batch", watched)
+    _deliver(spark, f"{root}/landing", fx.EDGE_EVENTS + fx.DROPPED_EVENTS, "batch-0")
+    stream = change_record_stream(spark, f"{root}/landing/*", _schema(spark))
+    _run(start_quarantine(stream, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint"))
+    assert len(plans) == 2 and not any("InMemory" in p for p in plans)
+
+
 def test_running_balances_stream_equals_batch_totals(spark):
     root = tempfile.mkdtemp(prefix="accrual-balances-")
     landing = f"{root}/landing"
