@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from accrual.llm import (
-    exact_dedup, language, mixing, packing, passages, quality, similarity, token_counts, token_files, top_k,
+    exact_dedup, language, mixing, packing, passages, quality, similarity, token_counts, token_files, tokens, top_k,
 )
 from accrual.llm.components import connected_components
 from accrual.llm.tokens import counter, encoder, vocabulary
@@ -71,6 +71,28 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     assert counter(vocabulary(name))(pa.array(odd)) == list(map(len, want))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_mark_follows_it(name):
+    whole, encode = Tokenizer.from_file(vocabulary(name)), tokens.Encoder(vocabulary(name))
+    encode(pa.array(["a word"]))
+    before = set(encode.known)
+    odd = ["a word, word. word!", "a.b e.g., x?!y don't.s a.\u0301 é. 3.5 <|endoftext|>.a a:<|endoftext|>", "a;", ".a", "a .. b"]
+    got = encode(pa.array(odd[:1]))
+    assert set(encode.known) - before == {b",", b".", b"!"}
+    got += encode(pa.array(odd[1:]))
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [whole.encode(t, add_special_tokens=False).ids for t in odd]
+
+
+def test_pieces_that_recur_stay_remembered(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 8)
+    encode = tokens.Counter(vocabulary("byte_bpe_50k.json"))
+    for k in range(20):
+        encode(pa.array([f"often again x{k} y{k} z{k}"]))
+        assert {b"often", b" again"} <= set(encode.known)
+        assert len(encode.known) + len(encode.earlier) <= 20
+    assert b" x0" not in encode.known | encode.earlier
+
+
 def test_token_counts(docs, nothing, texts):
     want = {k: len(i) - 1 for k, i in _ids(texts, "byte_bpe_50k.json", 0).items()}
     rows = token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json")).collect()
