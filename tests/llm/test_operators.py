@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 import tempfile
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 from accrual.llm import (
     exact_dedup, language, mixing, packing, passages, quality, similarity, token_counts, token_files, tokens, top_k,
 )
+from accrual.llm.common import small_table
 from accrual.llm.components import connected_components
 from accrual.llm.tokens import counter, encoder, vocabulary
 
@@ -93,6 +95,26 @@ def test_pieces_that_recur_stay_remembered(monkeypatch):
     assert b" x0" not in encode.known | encode.earlier
 
 
+def test_remembered_pieces_take_little_memory():
+    encode, n = tokens.Encoder(vocabulary("word_bpe_49k.json")), 50_000
+    text = pa.array([" ".join(f"w{k}q" for k in range(n))])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encode(text)
+    taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert len(encode.known) == n
+    assert taken < 64 * n
+
+
+def test_small_tables_start_no_python_workers(spark, capsys):
+    rows = [(1, ["a", None], None), (2, None, 1.5), (3, [], 2.0)]
+    table = small_table(spark, rows, "k int, names array<string>, x double")
+    assert [tuple(r) for r in table.collect()] == rows
+    table.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
+
+
 def test_token_counts(docs, nothing, texts):
     want = {k: len(i) - 1 for k, i in _ids(texts, "byte_bpe_50k.json", 0).items()}
     rows = token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json")).collect()
