@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from accrual.llm import (
     exact_dedup, language, mixing, packing, passages, quality, similarity, token_counts, token_files, tokens, top_k,
 )
-from accrual.llm.common import small_table
+from accrual.llm.common import small_table, text_batches
 from accrual.llm.components import connected_components
 from accrual.llm.tokens import counter, encoder, vocabulary
 
@@ -115,6 +115,16 @@ def test_small_tables_start_no_python_workers(spark, capsys):
     assert "LocalTableScan" in capsys.readouterr().out
 
 
+def test_text_batches_are_small_and_leave_the_setting(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = spark.conf.get(name)
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    with text_batches(spark):
+        got = [r.n for r in spark.range(0, 5000, 1, 2).mapInArrow(sizes, "n long").collect()]
+    assert sum(got) == 5000 and max(got) <= 1000
+    assert spark.conf.get(name) == own
+
+
 def test_token_counts(docs, nothing, texts):
     want = {k: len(i) - 1 for k, i in _ids(texts, "byte_bpe_50k.json", 0).items()}
     rows = token_counts.count_tokens(docs, vocabulary("byte_bpe_50k.json")).collect()
